@@ -27,8 +27,7 @@ def approx_active_users_per_day(messages: DataFrame, rsd: float = 0.01,
     exact = (
         senders.join(F.broadcast(small_days), "context_date")
         .where(F.col("user_id").isNotNull())
-        .groupBy("context_date", "user_id")
-        .agg()
+        .distinct()
         .groupBy("context_date")
         .agg(F.count(F.lit(1)).alias("exact"))
     )

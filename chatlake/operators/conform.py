@@ -41,3 +41,22 @@ def conform_schema(stored: DataFrame) -> DataFrame:
     return rows.withColumn(
         "user_is_bot", F.coalesce(F.col("user_is_bot"), F.col("is_bot"))
     ).select(*TABLE_COLUMNS)
+
+
+# DuckDB statements of the table reads over a ``messages`` view.
+TABLE_SCAN_SQL = """
+SELECT message_id, user_id, user_is_bot, user_first_name, chat_id, chat_type, text, date, context_date
+FROM messages
+"""
+
+CONFORMED_TABLE_SQL = """
+SELECT message_id, user_id, coalesce(user_is_bot, is_bot) AS user_is_bot, user_first_name,
+       chat_id, chat_type, text, date, context_date
+FROM messages
+"""
+
+ROWS_PER_DAY_SQL = "SELECT context_date, count(*)::BIGINT AS rows FROM messages GROUP BY context_date"
+
+MESSAGE_AMOUNT_PER_DAY_SQL = (
+    "SELECT context_date, count(*)::BIGINT AS message_amount FROM messages GROUP BY context_date"
+)

@@ -67,3 +67,31 @@ def dedup_messages_table(stored: DataFrame) -> DataFrame:
     content_cols = [c for c in stored.columns if c not in lineage]
     without_id = stored.where(F.col("update_id").isNull()).dropDuplicates(content_cols)
     return with_id.select(*TABLE_COLUMNS).unionByName(without_id.select(*TABLE_COLUMNS))
+
+
+# DuckDB statement of the deduplicated message table over a ``messages`` view.
+# Copies tied on (context_date, source_file, timestamp) are told apart by the
+# remaining columns, NULL first, as the struct ordering of first_capture does.
+DEDUP_MESSAGES_TABLE_SQL = """
+WITH with_id AS (
+  SELECT * FROM messages WHERE update_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY update_id
+          ORDER BY context_date, source_file, timestamp, message_id NULLS FIRST, user_id NULLS FIRST,
+                   user_is_bot NULLS FIRST, user_first_name NULLS FIRST, chat_id NULLS FIRST,
+                   chat_type NULLS FIRST, text NULLS FIRST, date NULLS FIRST, is_bot NULLS FIRST) = 1),
+without_id AS (
+  SELECT DISTINCT message_id, user_id, user_is_bot, user_first_name, chat_id, chat_type, text,
+         date, context_date, update_id, is_bot
+  FROM messages WHERE update_id IS NULL)
+SELECT message_id, user_id, user_is_bot, user_first_name, chat_id, chat_type, text, date, context_date
+FROM with_id
+UNION ALL
+SELECT message_id, user_id, user_is_bot, user_first_name, chat_id, chat_type, text, date, context_date
+FROM without_id
+"""
+
+DEDUP_MESSAGES_PER_DAY_SQL = (
+    "SELECT context_date, count(*)::BIGINT AS message_amount FROM ("
+    + DEDUP_MESSAGES_TABLE_SQL
+    + ") GROUP BY context_date"
+)

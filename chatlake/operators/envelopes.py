@@ -242,3 +242,175 @@ def union_batches(raw: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("copies"),
         F.count(F.lit(1)).alias("files"),
     )
+
+
+# DuckDB statements of the raw-file operators over a ``raw_files`` view,
+# used as independent checks. RAW_ELEMENTS_CTE finds usable files, explodes
+# their result arrays with 0-based positions, classifies each element and
+# projects kept ones to flat columns.
+def _leaf(path: str, kind: str) -> str:
+    t = f"json_type(e, '{path}')"
+    if kind == "bigint":
+        return f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(e, '{path}') AS BIGINT) END"
+    if kind == "boolean":
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN json_extract_string(e, '{path}') = 'true' END"
+    return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(e, '{path}') END"
+
+
+RAW_ELEMENTS_CTE = f"""
+usable AS (
+  SELECT file_key, context_date, content FROM raw_files
+  WHERE json_valid(content) AND json_type(content) = 'OBJECT' AND json_type(content, '$.result') = 'ARRAY'),
+elements AS (
+  SELECT file_key, context_date,
+         unnest(json_extract(content, '$.result[*]')) AS e,
+         CAST(generate_subscripts(json_extract(content, '$.result[*]'), 1) - 1 AS INTEGER) AS position
+  FROM usable),
+classified AS (
+  SELECT *, CASE
+    WHEN json_type(e) <> 'OBJECT' THEN 'not_object'
+    WHEN json_type(e, '$.message') IS NOT NULL AND json_type(e, '$.message') <> 'OBJECT' THEN 'bad_message'
+    WHEN json_type(e, '$.message.from') IS NOT NULL AND json_type(e, '$.message.from') <> 'OBJECT' THEN 'bad_from'
+    WHEN json_type(e, '$.message.chat') IS NOT NULL AND json_type(e, '$.message.chat') <> 'OBJECT' THEN 'bad_chat'
+  END AS reason
+  FROM elements),
+flat AS (
+  SELECT {_leaf('$.update_id', 'bigint')} AS update_id,
+         {_leaf('$.message.message_id', 'bigint')} AS message_id,
+         {_leaf('$.message.from.id', 'bigint')} AS user_id,
+         {_leaf('$.message.from.is_bot', 'boolean')} AS user_is_bot,
+         {_leaf('$.message.from.first_name', 'string')} AS user_first_name,
+         {_leaf('$.message.chat.id', 'bigint')} AS chat_id,
+         {_leaf('$.message.chat.type', 'string')} AS chat_type,
+         {_leaf('$.message.text', 'string')} AS text,
+         {_leaf('$.message.date', 'bigint')} AS date,
+         context_date, file_key, position,
+         json_type(e, '$.message') IS NULL AS non_message
+  FROM classified WHERE reason IS NULL)
+"""
+
+_FLAT_SELECT = (
+    "update_id, message_id, user_id, user_is_bot, user_first_name, chat_id, chat_type, text, date, context_date"
+)
+
+FLATTENED_UPDATES_SQL = f"WITH {RAW_ELEMENTS_CTE} SELECT {_FLAT_SELECT}, file_key, position FROM flat"
+
+FIRST_CAPTURES_SQL = f"""
+WITH {RAW_ELEMENTS_CTE},
+firsts AS (
+  SELECT * FROM flat WHERE update_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY context_date, file_key, position) = 1)
+SELECT {_FLAT_SELECT}, file_key, position FROM firsts
+UNION ALL
+SELECT {_FLAT_SELECT}, file_key, position FROM flat WHERE update_id IS NULL
+"""
+
+REJECTED_ELEMENTS_SQL = f"WITH {RAW_ELEMENTS_CTE} SELECT file_key, position, reason FROM classified WHERE reason IS NOT NULL"
+
+_BLANKS = "' ' || chr(9) || chr(10) || chr(13)"
+
+REJECTED_FILES_SQL = f"""
+SELECT file_key, context_date, CASE
+    WHEN trim(content, {_BLANKS}) = '' THEN 'empty'
+    WHEN NOT json_valid(content) THEN 'not_json'
+    WHEN json_type(content) <> 'OBJECT' THEN 'not_object'
+    WHEN json_type(content, '$.result') IS NULL OR json_type(content, '$.result') = 'NULL' THEN 'no_result'
+    WHEN json_type(content, '$.result') <> 'ARRAY' THEN 'result_not_array'
+  END AS reason
+FROM raw_files
+WHERE NOT (json_valid(content) AND json_type(content) = 'OBJECT' AND json_type(content, '$.result') = 'ARRAY')
+"""
+
+FILE_SHAPES_SQL = """
+SELECT file_key, context_date, json_valid(content) AS parsed,
+       CASE WHEN NOT json_valid(content) THEN NULL
+            WHEN json_type(content) = 'OBJECT' THEN 'object'
+            WHEN json_type(content) = 'ARRAY' THEN 'array' ELSE 'other' END AS top,
+       CASE WHEN json_valid(content) AND json_type(content) = 'OBJECT' AND json_type(content, '$.ok') = 'BOOLEAN'
+            THEN json_extract_string(content, '$.ok') = 'true' END AS ok,
+       CASE WHEN json_valid(content) AND json_type(content) = 'OBJECT' AND json_type(content, '$.result') = 'ARRAY'
+            THEN CAST(json_array_length(content, '$.result') AS INTEGER) END AS n_result
+FROM raw_files
+"""
+
+UPDATE_ACCOUNTING_SQL = f"""
+WITH {RAW_ELEMENTS_CTE},
+per_file AS (
+  SELECT file_key, count(*) FILTER (WHERE reason IS NULL) AS kept,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+         count(*) FILTER (WHERE reason IS NULL AND json_type(e, '$.message') IS NULL) AS non_message
+  FROM classified GROUP BY file_key)
+SELECT u.file_key, u.context_date,
+       CAST(json_array_length(u.content, '$.result') AS INTEGER) AS elements,
+       CAST(coalesce(p.kept, 0) AS INTEGER) AS kept,
+       CAST(coalesce(p.rejected, 0) AS INTEGER) AS rejected,
+       CAST(coalesce(p.non_message, 0) AS INTEGER) AS non_message
+FROM usable u LEFT JOIN per_file p USING (file_key)
+"""
+
+DAY_STATUS_SQL = f"""
+WITH {RAW_ELEMENTS_CTE},
+files AS (
+  SELECT r.context_date, r.file_key, u.file_key IS NOT NULL AS usable,
+         u.file_key IS NOT NULL AND json_array_length(u.content, '$.result') = 0 AS empty
+  FROM raw_files r LEFT JOIN usable u USING (file_key)),
+kept AS (SELECT context_date, count(*) AS rows FROM flat GROUP BY context_date),
+per_day AS (
+  SELECT context_date, count(*)::BIGINT AS files, count(*) FILTER (WHERE usable)::BIGINT AS usable,
+         count(*) FILTER (WHERE empty)::BIGINT AS empty_files
+  FROM files GROUP BY context_date)
+SELECT d.context_date, d.files, d.usable, d.empty_files, coalesce(k.rows, 0)::BIGINT AS rows,
+       CASE WHEN coalesce(k.rows, 0) = 0 THEN 'no_rows' ELSE 'written' END AS status
+FROM per_day d LEFT JOIN kept k USING (context_date)
+"""
+
+UNION_BATCHES_SQL = f"""
+WITH {RAW_ELEMENTS_CTE}
+SELECT context_date, update_id, count(*)::BIGINT AS copies, count(DISTINCT file_key)::BIGINT AS files
+FROM flat GROUP BY context_date, update_id
+"""
+
+SOURCE_FILE_NAMES_SQL = """
+SELECT file_key, string_split(file_key, '/')[-1] AS file_name,
+       CASE WHEN contains(string_split(file_key, '/')[-1], '.')
+            THEN regexp_extract(string_split(file_key, '/')[-1], '^(.*)\\.[^.]*$', 1)
+            ELSE string_split(file_key, '/')[-1] END AS stamp
+FROM raw_files
+"""
+
+RAW_PARTITION_SCAN_SQL = """
+SELECT file_key, modified_at, CAST(octet_length(encode(content)) AS BIGINT) AS bytes
+FROM raw_files
+WHERE context_date = (SELECT context_date FROM raw_files GROUP BY context_date
+                      ORDER BY count(*) DESC, context_date DESC LIMIT 1)
+"""
+
+_BUSIEST_DAY = (
+    "(SELECT context_date FROM raw_files GROUP BY context_date ORDER BY count(*) DESC, context_date DESC LIMIT 1)"
+)
+
+ETL_DAY_SQL = f"""
+WITH {RAW_ELEMENTS_CTE}
+SELECT {_FLAT_SELECT}, file_key AS source_file FROM flat WHERE context_date = {_BUSIEST_DAY}
+"""
+
+ETL_DAY_DEDUP_SQL = f"""
+WITH {RAW_ELEMENTS_CTE},
+window_rows AS (SELECT * FROM flat WHERE context_date IN ({_BUSIEST_DAY}, {_BUSIEST_DAY} - 1)),
+firsts AS (
+  SELECT * FROM window_rows WHERE update_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY context_date, file_key, position) = 1
+  UNION ALL
+  SELECT * FROM window_rows WHERE update_id IS NULL)
+SELECT {_FLAT_SELECT}, file_key AS source_file FROM firsts WHERE context_date = {_BUSIEST_DAY}
+"""
+
+ETL_BACKFILL_SQL = f"""
+WITH {RAW_ELEMENTS_CTE},
+firsts AS (
+  SELECT * FROM flat WHERE update_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY context_date, file_key, position) = 1
+  UNION ALL
+  SELECT * FROM flat WHERE update_id IS NULL)
+SELECT {_FLAT_SELECT}, file_key AS source_file FROM firsts
+"""

@@ -130,3 +130,51 @@ def late_raw_files(raw: DataFrame, grace_hours: int = 24) -> DataFrame:
         "modified_at",
         F.timestamp_diff("SECOND", day_end_utc, F.col("modified_at")).alias("late_by"),
     )
+
+
+# DuckDB statements of the same views over ``messages`` and ``raw_files``.
+DUPLICATE_CAPTURE_STATS_SQL = """
+SELECT context_date, count(*)::BIGINT AS rows, count(DISTINCT update_id)::BIGINT AS distinct_updates,
+       (count(*) - count(DISTINCT update_id))::BIGINT AS repeats,
+       count(DISTINCT source_file)::BIGINT AS files
+FROM messages WHERE update_id IS NOT NULL GROUP BY context_date
+"""
+
+CROSS_DAY_DUPLICATES_SQL = """
+SELECT update_id, min(context_date) AS first_day, max(context_date) AS last_day,
+       CAST(count(DISTINCT context_date) AS INTEGER) AS days, count(*)::BIGINT AS copies
+FROM messages WHERE update_id IS NOT NULL GROUP BY update_id HAVING count(DISTINCT context_date) >= 2
+"""
+
+RERUN_DAYS_SQL = """
+WITH f AS (SELECT context_date, source_file, count(*) AS n FROM messages GROUP BY 1, 2)
+SELECT context_date, CAST(count(*) AS INTEGER) AS files, sum(n)::BIGINT AS rows,
+       max(n)::BIGINT AS largest_file_rows
+FROM f GROUP BY context_date HAVING count(*) >= 2
+"""
+
+USER_RENAMES_SQL = """
+WITH r AS (SELECT * FROM messages WHERE user_id IS NOT NULL AND user_first_name IS NOT NULL)
+SELECT user_id, list_sort(list(DISTINCT user_first_name)) AS names,
+       arg_min(user_first_name, (context_date, date IS NULL, date, user_first_name)) AS first_name_seen
+FROM r GROUP BY user_id HAVING count(DISTINCT user_first_name) >= 2
+"""
+
+CAPTURE_LAG_PER_DAY_SQL = """
+WITH d AS (
+  SELECT context_date, CAST(epoch_ms(date * 1000) - INTERVAL 3 HOUR AS DATE) AS send_day
+  FROM messages WHERE date IS NOT NULL)
+SELECT context_date, count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE send_day < context_date)::BIGINT AS late,
+       CAST(coalesce(max(context_date - send_day) FILTER (WHERE send_day < context_date), 0) AS INTEGER)
+         AS max_lag_days
+FROM d GROUP BY context_date
+"""
+
+LATE_RAW_FILES_SQL = """
+SELECT file_key, context_date, modified_at,
+       CAST(floor(epoch(modified_at) - epoch(CAST(context_date + 1 AS TIMESTAMP) + INTERVAL 27 HOUR)) AS BIGINT)
+         AS late_by
+FROM raw_files
+WHERE modified_at > CAST(context_date + 1 AS TIMESTAMP) + INTERVAL 27 HOUR
+"""

@@ -161,3 +161,92 @@ def send_times(messages: DataFrame) -> DataFrame:
     return messages.select(
         "message_id", "chat_id", "date", epoch_to_timestamp("date").alias("sent_at")
     )
+
+
+# DuckDB statements of the same reports over a ``messages`` view, used as
+# independent checks. The send time is ``epoch_ms(date * 1000)`` (UTC,
+# zone-less); ``isodow`` and ``week`` are the ISO weekday and week.
+MESSAGES_PER_DAY_SQL = """
+SELECT context_date, count(*)::BIGINT AS message_amount
+FROM messages GROUP BY context_date ORDER BY context_date DESC
+"""
+
+MESSAGES_PER_USER_DAY_SQL = """
+SELECT user_id, user_first_name, context_date, count(*)::BIGINT AS message_amount
+FROM messages GROUP BY user_id, user_first_name, context_date ORDER BY context_date DESC
+"""
+
+AVG_LENGTH_PER_USER_DAY_SQL = """
+SELECT user_id, user_first_name, context_date,
+       CAST(round(avg(length(text))) AS INTEGER) AS average_message_length
+FROM messages GROUP BY user_id, user_first_name, context_date ORDER BY context_date DESC
+"""
+
+MESSAGES_PER_HOUR_WEEKDAY_WEEK_SQL = """
+WITH t AS (SELECT epoch_ms(date * 1000) AS ts FROM messages)
+SELECT CAST(hour(ts) AS INTEGER) AS parsed_date_hour,
+       CAST(isodow(ts) AS INTEGER) AS parsed_date_weekday,
+       CAST(week(ts) AS INTEGER) AS parsed_date_weeknum,
+       count(*)::BIGINT AS message_amount
+FROM t GROUP BY 1, 2, 3 ORDER BY 3 NULLS LAST, 2 NULLS LAST
+"""
+
+SORT_WEEK_WEEKDAY_SQL = """
+WITH t AS (SELECT epoch_ms(date * 1000) AS ts FROM messages),
+g AS (
+  SELECT CAST(hour(ts) AS INTEGER) AS parsed_date_hour,
+         CAST(isodow(ts) AS INTEGER) AS parsed_date_weekday,
+         CAST(week(ts) AS INTEGER) AS parsed_date_weeknum,
+         count(*)::BIGINT AS message_amount
+  FROM t GROUP BY 1, 2, 3)
+SELECT *, CAST(row_number() OVER (ORDER BY parsed_date_weeknum NULLS LAST,
+        parsed_date_weekday NULLS LAST, parsed_date_hour NULLS LAST) AS INTEGER) AS sort_position
+FROM g
+"""
+
+SORT_DAY_DESC_SQL = """
+WITH g AS (
+  SELECT user_id, user_first_name, context_date, count(*)::BIGINT AS message_amount
+  FROM messages GROUP BY user_id, user_first_name, context_date)
+SELECT *, CAST(dense_rank() OVER (ORDER BY context_date DESC NULLS LAST) AS INTEGER) AS rank FROM g
+"""
+
+DERIVED_TIME_COLUMNS_SQL = """
+WITH t AS (SELECT *, epoch_ms(date * 1000) AS parsed_date FROM messages)
+SELECT message_id, chat_id, context_date, date, parsed_date,
+       CAST(hour(parsed_date) AS INTEGER) AS parsed_date_hour,
+       CAST(isodow(parsed_date) AS INTEGER) AS parsed_date_weekday,
+       CAST(week(parsed_date) AS INTEGER) AS parsed_date_weeknum
+FROM t
+"""
+
+MESSAGES_ONLY_PER_DAY_SQL = """
+SELECT context_date, count(*)::BIGINT AS message_amount
+FROM messages WHERE message_id IS NOT NULL GROUP BY context_date
+"""
+
+MEAN_LENGTH_PER_DAY_SQL = """
+SELECT context_date, avg(length(text)) AS mean_length,
+       CAST(round(avg(length(text))) AS INTEGER) AS rounded
+FROM messages GROUP BY context_date
+"""
+
+TEXT_LENGTH_SQL = "SELECT text, CAST(length(text) AS INTEGER) AS text_length FROM messages"
+
+SEND_TIMES_SQL = "SELECT message_id, chat_id, date, epoch_ms(date * 1000) AS sent_at FROM messages"
+
+WHOLE_SECOND_SEND_TIMES_SQL = "SELECT date, epoch_ms(date * 1000) AS sent_at FROM messages"
+
+HOUR_OF_DAY_SQL = "SELECT date, CAST(hour(epoch_ms(date * 1000)) AS INTEGER) AS hour FROM messages"
+
+ISO_WEEKDAY_SQL = "SELECT date, CAST(isodow(epoch_ms(date * 1000)) AS INTEGER) AS weekday FROM messages"
+
+ISO_WEEK_SQL = "SELECT date, CAST(week(epoch_ms(date * 1000)) AS INTEGER) AS weeknum FROM messages"
+
+STRINGIFIED_USER_DAY_SQL = """
+SELECT coalesce(CAST(user_id AS VARCHAR), '') AS user_id,
+       coalesce(user_first_name, '') AS user_first_name,
+       coalesce(CAST(context_date AS VARCHAR), '') AS context_date,
+       CAST(count(*) AS VARCHAR) AS message_amount
+FROM messages GROUP BY messages.user_id, messages.user_first_name, messages.context_date
+"""

@@ -163,3 +163,107 @@ def responses_to_messages(responses: DataFrame) -> DataFrame:
     flat = flatten_updates(elements, keep=("context_date", "captured_at", "response_id", "position"))
     kept = first_capture(flat, "update_id", ["captured_at", "response_id", "position"])
     return kept.drop("captured_at", "position")
+
+
+# DuckDB statements over a ``poll_responses`` view, used as independent
+# checks. ``b`` is the body without a leading byte-order mark; ``ok_truthy``
+# follows JSON truthiness (false for absent, null, false, 0, "", [], {}).
+RESPONSE_CHECKS_CTE = """
+src AS (
+  SELECT *, CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS b
+  FROM poll_responses),
+checked AS (
+  SELECT *, coalesce(json_valid(b), false) AS parsed,
+         CASE WHEN json_valid(b) THEN json_type(b) END AS top,
+         CASE WHEN json_valid(b) AND json_type(b) = 'OBJECT' THEN json_type(b, '$.ok') END AS ok_type
+  FROM src),
+classified AS (
+  SELECT *, CASE
+      WHEN status_code IS NULL OR body IS NULL THEN 'no_response'
+      WHEN status_code <> 200 THEN 'status'
+      WHEN NOT parsed THEN 'not_json'
+      WHEN top <> 'OBJECT' THEN 'not_object'
+      WHEN NOT coalesce(CASE ok_type
+          WHEN 'BOOLEAN' THEN json_extract_string(b, '$.ok') = 'true'
+          WHEN 'NULL' THEN false
+          WHEN 'VARCHAR' THEN json_extract_string(b, '$.ok') <> ''
+          WHEN 'ARRAY' THEN json_array_length(b, '$.ok') > 0
+          WHEN 'OBJECT' THEN CAST(json_extract(b, '$.ok') AS VARCHAR) <> '{}'
+          ELSE TRY_CAST(json_extract_string(b, '$.ok') AS DOUBLE) <> 0 END, false) THEN 'not_ok'
+    END AS reason
+  FROM checked)
+"""
+
+VALID_RESPONSES_SQL = f"""
+WITH {RESPONSE_CHECKS_CTE}
+SELECT response_id, status_code, reason IS NULL AS accepted, reason FROM classified
+"""
+
+RESPONSE_REJECTIONS_SQL = f"""
+WITH {RESPONSE_CHECKS_CTE}
+SELECT reason, status_code, count(*)::BIGINT AS responses, min(captured_at) AS first_seen,
+       max(captured_at) AS last_seen
+FROM classified WHERE reason IS NOT NULL GROUP BY reason, status_code
+"""
+
+ENVELOPE_SHAPES_SQL = f"""
+WITH {RESPONSE_CHECKS_CTE}
+SELECT response_id, parsed AND top = 'OBJECT' AS parsed,
+       CASE WHEN parsed AND top = 'OBJECT' AND ok_type = 'BOOLEAN' THEN json_extract_string(b, '$.ok') = 'true' END AS ok,
+       CASE WHEN parsed AND top = 'OBJECT' AND json_type(b, '$.result') = 'ARRAY'
+            THEN CAST(json_array_length(b, '$.result') AS INTEGER) END AS n_result,
+       CASE WHEN parsed AND top = 'OBJECT' AND json_type(b, '$.result[0].update_id') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(b, '$.result[0].update_id') AS BIGINT) END AS first_update_id
+FROM classified WHERE body IS NOT NULL
+"""
+
+CAPTURE_DATES_SQL = """
+SELECT response_id, captured_at, CAST(captured_at - INTERVAL 3 HOUR AS DATE) AS context_date FROM poll_responses
+"""
+
+ETL_DAYS_SQL = """
+SELECT response_id, captured_at, CAST(captured_at + INTERVAL 3 HOUR AS DATE) - 1 AS etl_day FROM poll_responses
+"""
+
+BATCH_KEYS_SQL = """
+WITH l AS (SELECT response_id, captured_at - INTERVAL 3 HOUR AS t FROM poll_responses)
+SELECT response_id, strftime(t, '%Y%m%d%H%M%S') || lpad(CAST(microsecond(t) % 1000000 AS VARCHAR), 6, '0') AS stamp,
+       'chat/context_date=' || strftime(t, '%Y-%m-%d') || '/' || strftime(t, '%Y%m%d%H%M%S')
+         || lpad(CAST(microsecond(t) % 1000000 AS VARCHAR), 6, '0') || '.json' AS file_key
+FROM l
+"""
+
+INGEST_STATUS_PER_DAY_SQL = f"""
+WITH {RESPONSE_CHECKS_CTE},
+days AS (SELECT *, CAST(captured_at - INTERVAL 3 HOUR AS DATE) AS context_date FROM classified),
+acc AS (SELECT * FROM days WHERE reason IS NULL),
+ids AS (
+  SELECT context_date, unnest(json_extract(b, '$.result[*]')) AS e
+  FROM acc WHERE json_type(b, '$.result') = 'ARRAY'),
+distinct_ids AS (
+  SELECT context_date, count(DISTINCT CASE WHEN json_type(e, '$.update_id') IN ('UBIGINT', 'BIGINT')
+                                      THEN TRY_CAST(json_extract_string(e, '$.update_id') AS BIGINT) END) AS d
+  FROM ids GROUP BY context_date)
+SELECT context_date, count(*)::BIGINT AS responses, count(*) FILTER (WHERE reason IS NULL)::BIGINT AS accepted,
+       count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS rejected,
+       coalesce(sum(CASE WHEN reason IS NULL AND json_type(b, '$.result') = 'ARRAY'
+                         THEN json_array_length(b, '$.result') ELSE 0 END), 0)::BIGINT AS updates,
+       coalesce(max(di.d), 0)::BIGINT AS distinct_updates
+FROM days LEFT JOIN distinct_ids di USING (context_date)
+GROUP BY context_date
+"""
+
+POLL_REPEAT_RATIO_SQL = f"""
+WITH {RESPONSE_CHECKS_CTE},
+acc AS (SELECT *, CAST(captured_at - INTERVAL 3 HOUR AS DATE) AS context_date FROM classified
+        WHERE reason IS NULL AND json_type(b, '$.result') = 'ARRAY'),
+els AS (SELECT context_date, captured_at, response_id, unnest(json_extract(b, '$.result[*]')) AS e FROM acc),
+ids AS (SELECT context_date, captured_at, response_id,
+               TRY_CAST(json_extract_string(e, '$.update_id') AS BIGINT) AS update_id
+        FROM els WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.update_id') IN ('UBIGINT', 'BIGINT')),
+firsts AS (SELECT update_id, arg_min(context_date, (captured_at, response_id)) AS d FROM ids GROUP BY update_id),
+seen AS (SELECT context_date, count(*) AS seen FROM ids GROUP BY context_date),
+new AS (SELECT d AS context_date, count(*) AS new FROM firsts GROUP BY d)
+SELECT s.context_date, s.seen::BIGINT AS seen, coalesce(n.new, 0)::BIGINT AS new
+FROM seen s LEFT JOIN new n USING (context_date)
+"""

@@ -16,9 +16,15 @@ def dedup_stream(flat: DataFrame, event_time: str = "modified_at", delay: str =
     are routed around the operator; grouped together they would collapse
     into one.
     """
+    # Watermarks need an instant (TIMESTAMP); the UTC wall clock (TIMESTAMP_NTZ)
+    # becomes one through its epoch microseconds, independent of the session zone.
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(event_time)))
     with_id = (
         flat.where(F.col("update_id").isNotNull())
-        .withWatermark(event_time, delay)
+        .withColumn("_event_time", instant)
+        .withWatermark("_event_time", delay)
         .dropDuplicatesWithinWatermark(["update_id"])
+        .drop("_event_time")
     )
     return with_id.unionByName(flat.where(F.col("update_id").isNull()))
