@@ -92,9 +92,14 @@ def explode_updates(shaped: DataFrame, keep=("file_key", "context_date")) -> Dat
     """One row per element of ``result`` of each usable file, in array order.
 
     ``position`` is the 0-based index and ``element`` the untyped variant.
+    ``result`` is NULL exactly when a file is unusable. The outer explode
+    plus a filter on the generated ``position`` keeps every condition above
+    the generator: a filter on ``usable``, or the ``size(result) > 0`` filter
+    Spark infers for a plain explode, would be pushed below the projection
+    and make Spark parse every file twice.
     """
-    return shaped.where(F.col("usable")).select(
-        *keep, F.posexplode("result").alias("position", "element")
+    return shaped.select(*keep, F.posexplode_outer("result").alias("position", "element")).where(
+        F.col("position").isNotNull()
     )
 
 

@@ -93,13 +93,16 @@ def envelope_to_json(responses: DataFrame) -> DataFrame:
 
 def accepted_updates(responses: DataFrame) -> DataFrame:
     """Elements of accepted responses: response columns, context_date, position, element."""
-    p = parse_responses(responses).where(F.col("accepted"))
+    p = parse_responses(responses)
+    accepted_result = F.when(F.col("accepted"), array_elements(F.col("value"), "$.result"))
+    # Outer explode with a filter on the generated column keeps the parse
+    # from being copied into a filter pushed below it (see explode_updates).
     return p.select(
         "response_id",
         "captured_at",
         capture_date("captured_at").alias("context_date"),
-        F.posexplode(array_elements(F.col("value"), "$.result")).alias("position", "element"),
-    )
+        F.posexplode_outer(accepted_result).alias("position", "element"),
+    ).where(F.col("position").isNotNull())
 
 
 def ingest_status_per_day(responses: DataFrame) -> DataFrame:

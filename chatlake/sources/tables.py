@@ -19,17 +19,33 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy stage at least one input partition per core.
+
+    JSON parsing costs far more than reading. When a table arrives in fewer
+    splits than the cluster has cores (a few large files), rows are spread
+    round-robin first; a large table already has enough splits and is left
+    as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored message table, both file layouts, with every stored column."""
     return read_declared(spark, table_path(tables_dir, "messages"), STORED_SCHEMA)
 
 
 def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_declared(spark, table_path(tables_dir, "poll_responses"), RESPONSE_SCHEMA)
+    """Captured poll responses, spread for parsing."""
+    return spread(read_declared(spark, table_path(tables_dir, "poll_responses"), RESPONSE_SCHEMA))
 
 
 def read_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_declared(spark, table_path(tables_dir, "raw_files"), RAW_FILE_SCHEMA)
+    """Raw-zone files as a table, spread for parsing."""
+    return spread(read_declared(spark, table_path(tables_dir, "raw_files"), RAW_FILE_SCHEMA))
 
 
 def raw_partition_scan(raw: DataFrame, day) -> DataFrame:
