@@ -31,9 +31,7 @@ def append_objects(df: DataFrame, root: str, name: str = "file_name", content: s
 def read_objects(spark: SparkSession, root: str, folder: str = ZONE_FOLDER) -> DataFrame:
     """One row per stored object: its key, capture day and content unchanged."""
     objects = (
-        spark.read.schema("value STRING, context_date DATE, file STRING")
-        .option("wholetext", True)
-        .text(root)
+        spark.read.schema("value STRING, context_date DATE, file STRING").text(root, wholetext=True)
     )
     # The writer ends every object with one line separator; drop exactly that one.
     content = F.when(F.endswith("value", F.lit("\n")), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
