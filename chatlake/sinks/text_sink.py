@@ -29,13 +29,18 @@ def append_objects(df: DataFrame, root: str, name: str = "file_name", content: s
 
 
 def read_objects(spark: SparkSession, root: str, folder: str = ZONE_FOLDER) -> DataFrame:
-    """One row per stored object: its key, capture day and content unchanged."""
+    """One row per stored object: its key, capture day and content unchanged.
+
+    Partition values are read as text and typed afterwards, which works the
+    same for folders written by batch jobs and by the streaming file sink.
+    """
     objects = (
-        spark.read.schema("value STRING, context_date DATE, file STRING").text(root, wholetext=True)
+        spark.read.schema("value STRING, context_date STRING, file STRING").text(root, wholetext=True)
     )
     # The writer ends every object with one line separator; drop exactly that one.
     content = F.when(F.endswith("value", F.lit("\n")), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
         F.col("value")
     )
     key = F.concat(F.lit(f"{folder}/context_date="), F.col("context_date").cast("string"), F.lit("/"), F.col("file"))
-    return objects.select(key.alias("file_key"), "context_date", content.alias("line"))
+    return objects.select(key.alias("file_key"), F.col("context_date").cast("date").alias("context_date"),
+                          content.alias("line"))
