@@ -270,3 +270,35 @@ new AS (SELECT d AS context_date, count(*) AS new FROM firsts GROUP BY d)
 SELECT s.context_date, s.seen::BIGINT AS seen, coalesce(n.new, 0)::BIGINT AS new
 FROM seen s LEFT JOIN new n USING (context_date)
 """
+
+RESPONSE_MESSAGES_SQL = f"""
+WITH {RESPONSE_CHECKS_CTE},
+acc AS (SELECT response_id, captured_at, CAST(captured_at - INTERVAL 3 HOUR AS DATE) AS context_date, b
+        FROM classified WHERE reason IS NULL AND json_type(b, '$.result') = 'ARRAY'),
+els AS (SELECT response_id, captured_at, context_date, unnest(json_extract(b, '$.result[*]')) AS e,
+               generate_subscripts(json_extract(b, '$.result[*]'), 1) - 1 AS position FROM acc),
+kept AS (
+  SELECT * FROM els WHERE json_type(e) = 'OBJECT'
+    AND coalesce(json_type(e, '$.message'), 'OBJECT') = 'OBJECT'
+    AND coalesce(json_type(e, '$.message.from'), 'OBJECT') = 'OBJECT'
+    AND coalesce(json_type(e, '$.message.chat'), 'OBJECT') = 'OBJECT'),
+flat AS (
+  SELECT CASE WHEN json_type(e, '$.update_id') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(e, '$.update_id') AS BIGINT) END AS update_id,
+         CASE WHEN json_type(e, '$.message.message_id') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(e, '$.message.message_id') AS BIGINT) END AS message_id,
+         CASE WHEN json_type(e, '$.message.from.id') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(e, '$.message.from.id') AS BIGINT) END AS user_id,
+         CASE WHEN json_type(e, '$.message.from.is_bot') = 'BOOLEAN' THEN json_extract_string(e, '$.message.from.is_bot') = 'true' END AS user_is_bot,
+         CASE WHEN json_type(e, '$.message.from.first_name') = 'VARCHAR' THEN json_extract_string(e, '$.message.from.first_name') END AS user_first_name,
+         CASE WHEN json_type(e, '$.message.chat.id') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(e, '$.message.chat.id') AS BIGINT) END AS chat_id,
+         CASE WHEN json_type(e, '$.message.chat.type') = 'VARCHAR' THEN json_extract_string(e, '$.message.chat.type') END AS chat_type,
+         CASE WHEN json_type(e, '$.message.text') = 'VARCHAR' THEN json_extract_string(e, '$.message.text') END AS text,
+         CASE WHEN json_type(e, '$.message.date') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(e, '$.message.date') AS BIGINT) END AS date,
+         context_date, response_id, captured_at, position
+  FROM kept),
+firsts AS (
+  SELECT * FROM flat WHERE update_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY captured_at, response_id, position) = 1
+  UNION ALL SELECT * FROM flat WHERE update_id IS NULL)
+SELECT update_id, message_id, user_id, user_is_bot, user_first_name, chat_id, chat_type, text, date,
+       context_date, response_id
+FROM firsts
+"""
