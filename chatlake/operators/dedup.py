@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from chatlake.schemas import TABLE_COLUMNS
 
 
-def first_capture(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per non-NULL ``key``: the copy smallest by ``order``; NULL keys pass.
+def first_capture(df: DataFrame, key: str, order: Sequence[str], keep_null_keys: bool = True) -> DataFrame:
+    """One row per non-NULL ``key``: the copy smallest by ``order``; NULL keys pass
+    (or are dropped when ``keep_null_keys`` is false).
 
     Ties in ``order`` are broken by the remaining columns, so the result is
     deterministic. Output columns are ``df.columns`` in their order.
@@ -37,8 +38,9 @@ def first_capture(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         .select(key, *[F.col(f"_first.{c}").alias(c) for c in list(order) + rest])
         .select(*cols)
     )
-    passthrough = df.where(F.col(key).isNull())
-    return winners.unionByName(passthrough)
+    if not keep_null_keys:
+        return winners
+    return winners.unionByName(df.where(F.col(key).isNull()))
 
 
 def dedup_updates(flat: DataFrame) -> DataFrame:
@@ -60,9 +62,7 @@ def dedup_messages_table(stored: DataFrame) -> DataFrame:
     """
     lineage = {"source_file", "timestamp"}
     with_id = first_capture(
-        stored.where(F.col("update_id").isNotNull()),
-        "update_id",
-        ["context_date", "source_file", "timestamp"],
+        stored, "update_id", ["context_date", "source_file", "timestamp"], keep_null_keys=False
     )
     content_cols = [c for c in stored.columns if c not in lineage]
     without_id = stored.where(F.col("update_id").isNull()).dropDuplicates(content_cols)
