@@ -104,6 +104,10 @@ def skip_corrupt_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rejections_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return envelopes.rejections_per_day(read_raw_files(spark, tables_dir))
+
+
 def skip_empty_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelopes.day_status(read_raw_files(spark, tables_dir))
 

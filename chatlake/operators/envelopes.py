@@ -249,6 +249,49 @@ def union_batches(raw: DataFrame) -> DataFrame:
     )
 
 
+def rejections_per_day(raw: DataFrame) -> DataFrame:
+    """Quarantined files and update elements per capture day and reason.
+
+    The health view of the raw zone: how much input the ETL sets aside, and
+    why. Each file is parsed once; element reasons are counted with
+    higher-order functions over its ``result`` array, so no explode or
+    per-element shuffle happens, and the roll-up is one small aggregation.
+    """
+    shaped = parse_files(raw.select("file_key", "context_date", "content"))
+    r = F.col("result")
+    def has_reason(reason):
+        return lambda e: _element_reason(e) == reason
+
+    per_reason = {
+        reason: F.when(F.col("usable"), _count(r, has_reason(reason))).otherwise(0)
+        for reason in ELEMENT_REASONS
+    }
+    per_file = shaped.select(
+        "context_date",
+        F.col("reason").alias("file_reason"),
+        *[v.alias(k) for k, v in per_reason.items()],
+    )
+    files = (
+        per_file.where(F.col("file_reason").isNotNull())
+        .groupBy("context_date", F.col("file_reason").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("rejected"))
+        .withColumn("kind", F.lit("file"))
+    )
+    elements = (
+        per_file.groupBy("context_date")
+        .agg(*[F.sum(k).alias(k) for k in ELEMENT_REASONS])
+        .select("context_date", F.explode(F.map_from_arrays(
+            F.array(*[F.lit(k) for k in ELEMENT_REASONS]),
+            F.array(*[F.col(k) for k in ELEMENT_REASONS]),
+        )).alias("reason", "rejected"))
+        .where(F.col("rejected") > 0)
+        .withColumn("kind", F.lit("element"))
+    )
+    return files.unionByName(elements).select(
+        "context_date", "kind", "reason", F.col("rejected").cast("bigint").alias("rejected")
+    )
+
+
 # DuckDB statements of the raw-file operators over a ``raw_files`` view,
 # used as independent checks. RAW_ELEMENTS_CTE finds usable files, explodes
 # their result arrays with 0-based positions, classifies each element and
@@ -419,3 +462,12 @@ firsts AS (
   SELECT * FROM flat WHERE update_id IS NULL)
 SELECT {_FLAT_SELECT}, file_key AS source_file FROM firsts
 """
+
+REJECTIONS_PER_DAY_SQL = f"""
+WITH {RAW_ELEMENTS_CTE},
+bad_files AS ({REJECTED_FILES_SQL})
+SELECT context_date, 'file' AS kind, reason, count(*)::BIGINT AS rejected FROM bad_files GROUP BY 1, 3
+UNION ALL
+SELECT context_date, 'element' AS kind, reason, count(*)::BIGINT AS rejected
+FROM classified WHERE reason IS NOT NULL GROUP BY 1, 3
+"""
