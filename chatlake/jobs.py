@@ -268,7 +268,8 @@ def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sort_day_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sort_day_desc(reports.messages_per_user_day(_messages(spark, tables_dir)))
+    messages = _messages(spark, tables_dir)
+    return reports.sort_day_desc(reports.messages_per_user_day(messages), days=messages)
 
 
 def sort_week_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,16 +100,19 @@ def preview(messages: DataFrame, n: int = 10) -> DataFrame:
     return messages.select(*TABLE_COLUMNS).limit(n)
 
 
-def sort_day_desc(per_user_day: DataFrame) -> DataFrame:
+def sort_day_desc(per_user_day: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Newest capture day first, with the 1-based dense rank of the day.
 
     A rank window without a partition key would pull every report row into
     one task. Only the distinct days need ranking: there is one per calendar
     day, so the ranked list stays a few thousand rows at most and is
-    broadcast back onto the report.
+    broadcast back onto the report. ``days`` (a frame with a context_date
+    column, such as the message table) lets the days come from a one-column
+    read instead of a second pass over the report.
     """
-    days = per_user_day.select("context_date").distinct()
-    ranked = days.withColumn(
+    source = days if days is not None else per_user_day
+    distinct_days = source.select("context_date").distinct()
+    ranked = distinct_days.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc_nulls_last("context_date")))
     )
     return (
