@@ -37,5 +37,12 @@ def overwrite_days(df: DataFrame, root: str) -> None:
 
 
 def rewrite_table(df: DataFrame, root: str) -> None:
-    """Replace the whole table at ``root`` (a full rebuild)."""
-    _rebalanced(df).write.mode("overwrite").partitionBy(PARTITION).parquet(root)
+    """Replace the whole table at ``root`` (a full rebuild): days absent from
+    ``df`` disappear, whatever the session's default overwrite mode."""
+    (
+        _rebalanced(df)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(PARTITION)
+        .parquet(root)
+    )

@@ -167,3 +167,15 @@ def test_stream_counts_match_batch_across_restart(spark, workdir):
         q.awaitTermination()
     assert_same_bag(spark_rows(spark.read.parquet(f"{workdir}/result")),
                     spark_rows(reports.messages_per_day(msgs)))
+
+
+def test_backfill_drops_days_that_no_longer_exist(spark, workdir):
+    raw = _raw(spark, _files())
+    etl.etl_backfill(spark, raw, f"{workdir}/t", f"{workdir}/q", dt.datetime(2024, 1, 9))
+    only_8th = raw.where("context_date = '2024-01-08'")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows = etl.etl_backfill(spark, only_8th, f"{workdir}/t", f"{workdir}/q", dt.datetime(2024, 1, 9)).rows
+        assert {r["context_date"] for r in rows.collect()} == {dt.date(2024, 1, 8)}
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
