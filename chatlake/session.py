@@ -37,11 +37,19 @@ def work_root(spark: SparkSession) -> str:
     test) is a fresh local folder created and registered as the checkpoint
     directory.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session exposes no SparkContext
+        sc = None
+    if sc is not None:
+        current = sc.getCheckpointDir() or current
+        if not current:
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="chatlake-"))
+            current = sc.getCheckpointDir()
     if not current:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="chatlake-"))
-        current = sc.getCheckpointDir()
+        current = tempfile.mkdtemp(prefix="chatlake-")
+        spark.conf.set("spark.checkpoint.dir", current)
     return current.rstrip("/")
 
 

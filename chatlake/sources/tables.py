@@ -27,10 +27,12 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin first; a large table already has enough splits and is left
     as it is, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a remote session cannot inspect partitions; leave it to AQE
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
