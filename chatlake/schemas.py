@@ -80,7 +80,7 @@ RAW_FILE_SCHEMA = T.StructType(
 
 # Offset of the capture clock: a capture day runs from 03:00 to 03:00 UTC.
 CAPTURE_OFFSET = "-03:00"
-# Offset the reference ETL used to pick "yesterday".
+# Offset of the daily ETL clock that picks "yesterday" (a UTC+03:00 worker).
 ETL_CLOCK_OFFSET = "+03:00"
 # Folder name of the raw and enriched zones inside their roots.
 ZONE_FOLDER = "chat"
