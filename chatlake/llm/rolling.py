@@ -127,10 +127,10 @@ def covered(n: int, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
 
 
 def by_size(batch: pa.RecordBatch | pa.Table, column: str, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of at most so many bytes of text, one row at least."""
+    """Cut a batch into runs of at most 2**16 rows and so many bytes of text, one row at least."""
     for part in batch.to_batches() if isinstance(batch, pa.Table) else [batch]:
         offsets, lo = Texts(part.column(column)).offsets, 0
         while lo < part.num_rows:
-            hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + limit, "right")) - 1)
+            hi = min(max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + limit, "right")) - 1), lo + (1 << 16))
             yield part.slice(lo, hi - lo)
             lo = hi
