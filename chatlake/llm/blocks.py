@@ -83,16 +83,12 @@ def repeated(hashes: np.ndarray, answers: pa.Table, bits: int) -> np.ndarray:
 
 
 def restored(docs: DataFrame, text: str, added: str) -> tuple[T.StructType, Callable[[DataFrame], DataFrame]]:
-    """Schema of (row, text and the added columns), and how to give such rows the columns of docs back.
+    """Schema of a dealt row with the added columns, and how to give such rows the columns of docs back.
 
-    A column of docs with the name of an added one gives way to it.
+    The text comes back only if it is among the added columns. Any other
+    column of docs with the name of an added one gives way to it.
     """
     new = T.StructType.fromDDL(added)
     others = T.StructType([f for f in docs.schema if f.name != text])
-    schema = T.StructType([T.StructField("row", others), T.StructField("text", T.StringType()), *new])
-
-    def unpack(out: DataFrame) -> DataFrame:
-        kept = [c for c in docs.columns if c not in new.names]
-        return out.select(*(F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in kept), *new.names)
-
-    return schema, unpack
+    kept = [c for c in others.names if c not in new.names]
+    return T.StructType([T.StructField("row", others), *new]), lambda out: out.select(*(F.col("row").getField(c).alias(c) for c in kept), *new.names)

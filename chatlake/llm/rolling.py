@@ -52,8 +52,10 @@ BYTE_VALUES = mix(np.arange(256, dtype=np.uint64))
 class Texts:
     """The rows of an Arrow string array as bytes and offsets; null counts as empty."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array | pa.ChunkedArray):
         column = column.cast(pa.large_string())
+        if isinstance(column, pa.ChunkedArray):
+            column = column.combine_chunks()
         if column.null_count:
             column = column.fill_null("")
         _, offsets, data = column.buffers()

@@ -1,0 +1,67 @@
+"""A run-length index of repetitive symbol sequences and the matching statistics it gives."""
+
+from __future__ import annotations
+
+import numpy as np
+
+def suffix_array(text: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+    """Suffixes in order, and for lengths 1, 2, 4, ... a number for what begins at each place.
+
+    Equal numbers mean equal substrings of that length. Places past the end
+    count as smaller than any symbol.
+    """
+    names, length = [(1, text.astype(np.int64) + 1)], 1
+    while True:
+        name = names[-1][1]
+        after = np.zeros_like(name)
+        after[:-length] = name[length:]
+        key = name << 31 | after
+        length *= 2
+        order = np.argsort(key)
+        ranked = key[order]
+        change = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
+        name = np.empty_like(key)
+        name[order] = change + 1
+        names.append((length, name))
+        if change[-1] == len(text) - 1 or length >= len(text):
+            return order, names
+
+
+def common_prefix(names: list[tuple[int, np.ndarray]], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Length of the longest common prefix of pairs of suffixes."""
+    out, n = np.zeros(len(one), np.int64), len(names[0][1])
+    for length, name in reversed(names):
+        a, b = one + out, other + out
+        inside = np.maximum(a, b) + length <= n
+        same = np.zeros(len(one), bool)
+        same[inside] = name[a[inside]] == name[b[inside]]
+        out[same] += length
+    return out
+
+
+def matching_statistics(text: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each place of the text, the longest match of what follows with any other place.
+
+    In the Burrows-Wheeler transform, a suffix and its neighbour in order that
+    follow equal letters match one letter less than the suffixes before them.
+    So only the ends of the transform's runs, and the first place of each
+    string, keep the length of their match; all others are told by going
+    through the text from there.
+    """
+    order, names = suffix_array(text)
+    letters = text[order - 1].astype(np.int64)
+    letters[order == 0] = -1
+    edge = np.flatnonzero(letters[1:] != letters[:-1]) + 1
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    best = np.zeros(len(text), np.int64)
+    for step, ends in ((-1, edge), (1, edge - 1)):
+        sampled = np.union1d(ends, rank[firsts])
+        sampled = sampled[(sampled + step >= 0) & (sampled + step < len(order))]
+        at = order[sampled]
+        length = np.full(len(text), -1, np.int64)
+        length[firsts] = 0
+        length[at] = common_prefix(names, at, order[sampled + step])
+        known = np.maximum.accumulate(np.where(length >= 0, np.arange(len(text)), 0))
+        best = np.maximum(best, length[known] - (np.arange(len(text)) - known))
+    return best

@@ -18,8 +18,7 @@ IS_WORD = np.ones(256, bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 """Words are runs of anything but ASCII white space."""
 
-ADDED = "n_words long, n_removed long, removed array<struct<first: long, last: long>>"
-REMOVED = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+ADDED = "{text} string, n_words long, n_removed long, removed array<struct<first: long, last: long>>"
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int = 35) -> DataFrame:
@@ -33,23 +32,16 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     copies of each other. An input column named as an added one is replaced.
     """
     dealt, bits = blocks.deal(docs, text)
-    schema, unpack = blocks.restored(docs, text, ADDED)
+    schema, unpack = blocks.restored(docs, text, ADDED.format(text=text))
 
     def hashes_of(table: pa.Table) -> np.ndarray:
-        return np.concatenate([window_hashes(rolling.Texts(x.column("text")), window)[-1] for x in rolling.by_size(table, "text")])
-
-    def cut(key, table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return schema_arrow(table).empty_table()
-        parts = [(x, rolling.Texts(x.column("text"))) for x in rolling.by_size(table, "text")]
-        found = [window_hashes(texts, window) for _, texts in parts]
-        several = blocks.repeated(np.concatenate([x[-1] for x in found]), answers, bits)
-        out, lo = [], 0
-        for (part, texts), (starts, ends, rows, at, hashes) in zip(parts, found, strict=True):
-            gone = rolling.covered(len(starts), at[several[lo : lo + len(at)]], window)
-            lo += len(hashes)
-            out.append(without(part, texts, starts, ends, rows, gone))
-        return pa.Table.from_batches(out)
+        return window_hashes(rolling.Texts(table.column("text")), window)[-1]
+
+    def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = rolling.Texts(table.column("text"))
+        starts, ends, rows, at, hashes = window_hashes(texts, window)
+        gone = rolling.covered(len(starts), at[blocks.repeated(hashes, answers, bits)], window)
+        return pa.table([table.column("row"), *without(texts, starts, ends, rows, gone)], names=schema.names)
 
     shared = blocks.shared_hashes(dealt, bits, hashes_of)
     return unpack(dealt.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(cut, schema))
@@ -61,21 +53,16 @@ def window_hashes(texts: rolling.Texts, window: int) -> tuple[np.ndarray, ...]:
     return starts, ends, rows, *rolling.windows(texts.hash_words(starts, ends), rows, window)
 
 
-def schema_arrow(table: pa.Table | pa.RecordBatch) -> pa.Schema:
-    return pa.schema([table.schema.field("row"), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", REMOVED)])
-
-
-def without(part: pa.RecordBatch, texts: rolling.Texts, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, gone: np.ndarray) -> pa.RecordBatch:
-    """The rows with their text after removal of the words that are gone."""
-    every = np.arange(part.num_rows + 1)
+def without(texts: rolling.Texts, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, gone: np.ndarray) -> list[pa.Array]:
+    """The texts without the words that are gone, the numbers of words and of those gone, and their intervals."""
+    every = np.arange(len(texts.offsets))
     word = np.searchsorted(rows, every)
     lo, hi = rolling.runs(gone, rows)
     owner = rows[lo]
     spans = pa.StructArray.from_arrays([pa.array(lo - word[owner]), pa.array(hi - 1 - word[owner])], ["first", "last"])
     total = np.concatenate([[0], np.cumsum(gone)])[word]
-    kept = texts.joined(starts[~gone], ends[~gone], rows[~gone])
-    columns = [part.column("row"), kept, pa.array(np.diff(word)), pa.array(np.diff(total)), pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, every), pa.int32()), spans)]
-    return pa.RecordBatch.from_arrays(columns, schema=schema_arrow(part))
+    removed = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, every), pa.int32()), spans)
+    return [texts.joined(starts[~gone], ends[~gone], rows[~gone]), pa.array(np.diff(word)), pa.array(np.diff(total)), removed]
 
 
 def kept_words(spark, tables: str) -> DataFrame:
