@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 BOM = "\ufeff"
 # Characters JSON allows around a value.
 JSON_BLANKS = " \t\n\r"
+# Stands behind a document while it is parsed.
+LAST = "end-of-document"
 
 
 def _col(c) -> Column:
@@ -32,26 +34,15 @@ def parse_document(text) -> Column:
 
     Returns a struct ``(valid BOOLEAN, value VARIANT)``; ``value`` is NULL when
     the text is not one JSON value. ``try_parse_json`` alone stops after the
-    first value and ignores what follows, so the text is parsed inside a
-    one-element array: trailing content then breaks the array or adds an
-    element. A final check on the closing character catches text that closes
-    the wrapper early.
+    first value and ignores what follows, so the text is parsed as the first
+    of two array elements: only if exactly one value stood there is the
+    second, closing element still in its place.
     """
-    t = _col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    second = F.variant_get(wrapped, "$[1]", "variant")
-    tail = F.substring(F.rtrim(t), -1, 1)
-    closes = (
-        F.when(is_object(first), tail == "}")
-        .when(is_array(first), tail == "]")
-        .otherwise(F.lit(True))
-    )
-    valid = wrapped.isNotNull() & first.isNotNull() & second.isNull() & closes
-    return F.struct(
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.when(valid, first).alias("value"),
+    pair = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{LAST}"]'))), "$", "array<variant>"
     )
+    valid = F.coalesce((F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "string") == LAST), F.lit(False))
+    return F.struct(valid.alias("valid"), F.when(valid, F.get(pair, 0)).alias("value"))
 
 
 def json_type(v) -> Column:

@@ -83,8 +83,8 @@ def epoch_to_timestamp(seconds) -> Column:
 
 
 def whole_seconds(ts) -> Column:
-    """Drop the fraction of a timestamp by formatting and parsing it back."""
-    return F.to_timestamp_ntz(_seconds_text(_col(ts)), F.lit("yyyy-MM-dd HH:mm:ss"))
+    """The timestamp without its fraction of a second; years beyond 9999 are fine."""
+    return F.timestamp_add("MICROSECOND", -_micros_of_second(_col(ts)), _col(ts))
 
 
 def hour_of_day(ts) -> Column:

@@ -335,7 +335,7 @@ def tick_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_responses")
-    return ingest.ingest_responses(read_responses(spark, tables_dir), f"{run}/chat", f"{run}/rejected").accepted
+    return ingest.ingest_responses(read_responses(spark, tables_dir), f"{run}/chat", f"{run}/rejected", f"{run}/ledger").accepted
 
 
 def valid_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,35 +8,16 @@ from pyspark.sql import functions as F
 from chatlake.functions.textfns import text_length
 
 
-def approx_active_users_per_day(messages: DataFrame, rsd: float = 0.01,
-                                exact_below: int = 1000) -> DataFrame:
-    """Distinct non-NULL senders per capture day, estimated with HyperLogLog++.
-
-    One pass with fixed-size sketches (``rsd`` 1% means about 16k registers
-    per day) replaces the shuffle of every distinct (day, user) pair. Small
-    counts are where the sketch's rounding shows, so days estimated below
-    ``exact_below`` are recounted exactly: only those days' rows are read
-    again, selected through a broadcast list holding at most one row per
-    calendar day.
+def approx_active_users_per_day(messages: DataFrame, precision: int = 14) -> DataFrame:
+    """Distinct non-NULL senders per capture day, estimated with theta sketches.
+
+    One pass with a sketch of at most 2**precision hashes per day replaces the
+    shuffle of every distinct (day, user) pair. A day with fewer senders than
+    that is counted exactly; beyond, the standard error is below 1%.
     """
-    senders = messages.select("context_date", "user_id")
-    estimate = senders.groupBy("context_date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate")
-    )
-    small_days = estimate.where(F.col("estimate") < exact_below).select("context_date")
-    exact = (
-        senders.join(F.broadcast(small_days), "context_date")
-        .where(F.col("user_id").isNotNull())
-        .distinct()
-        .groupBy("context_date")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return estimate.join(exact, "context_date", "left").select(
-        "context_date",
-        F.when(F.col("estimate") < exact_below, F.coalesce("exact", F.lit(0)))
-        .otherwise(F.col("estimate"))
-        .cast("bigint")
-        .alias("active_users"),
+    sketch = F.theta_sketch_agg("user_id", precision)
+    return messages.groupBy("context_date").agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("active_users")
     )
 
 

@@ -3,12 +3,12 @@
 The bot endpoint is polled without an offset, so every poll returns the
 updates it already returned, and the same update lands in many files and
 days. ``first_capture`` keeps one copy per key: the copy that is smallest by
-an ordering key. It is one hash aggregation of ``min(struct(order..., row...))``
+an ordering key. It is one aggregation of ``min(struct(order..., row...))``
 instead of a ``row_number`` window: the partial aggregate collapses each
 key's copies inside every map task before the shuffle, so a hot key (one
 update captured in a third of all files) ships one row per task instead of
-all its copies to a single sorter. Rows whose key is NULL are not grouped at
-all; they bypass the aggregate and are unioned back unchanged.
+all its copies to a single sorter. Rows whose key is NULL are told apart by
+other columns in the same pass, so the input is read once.
 """
 
 from __future__ import annotations
@@ -21,26 +21,19 @@ from pyspark.sql import functions as F
 from chatlake.schemas import TABLE_COLUMNS
 
 
-def first_capture(df: DataFrame, key: str, order: Sequence[str], keep_null_keys: bool = True) -> DataFrame:
-    """One row per non-NULL ``key``: the copy smallest by ``order``; NULL keys pass
-    (or are dropped when ``keep_null_keys`` is false).
+def first_capture(df: DataFrame, key: str, order: Sequence[str], apart: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key``: the copy smallest by ``order``.
 
-    Ties in ``order`` are broken by the remaining columns, so the result is
-    deterministic. Output columns are ``df.columns`` in their order.
+    Rows without a key are copies of each other only if they agree in the
+    columns ``apart``, by default those of ``order``. Ties in ``order`` are
+    broken by the remaining columns, so the result is deterministic. Output
+    columns are ``df.columns`` in their order.
     """
-    cols = df.columns
-    rest = [c for c in cols if c != key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    winners = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(packed).alias("_first"))
-        .select(key, *[F.col(f"_first.{c}").alias(c) for c in list(order) + rest])
-        .select(*cols)
-    )
-    if not keep_null_keys:
-        return winners
-    return winners.unionByName(df.where(F.col(key).isNull()))
+    rest = [c for c in df.columns if c != key and c not in order]
+    packed = F.struct(*order, *rest)
+    own = F.when(F.col(key).isNull(), F.struct(*(apart or order)))
+    firsts = df.groupBy(key, own.alias("_own")).agg(F.min(packed).alias("_first"))
+    return firsts.select(*(F.col(c) if c == key else F.col(f"_first.{c}").alias(c) for c in df.columns))
 
 
 def dedup_updates(flat: DataFrame) -> DataFrame:
@@ -60,13 +53,9 @@ def dedup_messages_table(stored: DataFrame) -> DataFrame:
     carry no update id; exact copies of them, ignoring the lineage columns
     source_file and timestamp, collapse to one. Output: the table columns.
     """
-    lineage = {"source_file", "timestamp"}
-    with_id = first_capture(
-        stored, "update_id", ["context_date", "source_file", "timestamp"], keep_null_keys=False
-    )
-    content_cols = [c for c in stored.columns if c not in lineage]
-    without_id = stored.where(F.col("update_id").isNull()).dropDuplicates(content_cols)
-    return with_id.select(*TABLE_COLUMNS).unionByName(without_id.select(*TABLE_COLUMNS))
+    lineage = ["context_date", "source_file", "timestamp"]
+    content = [c for c in stored.columns if c not in ("source_file", "timestamp")]
+    return first_capture(stored, "update_id", lineage, content).select(*TABLE_COLUMNS)
 
 
 # DuckDB statement of the deduplicated message table over a ``messages`` view.

@@ -81,6 +81,14 @@ def send_time_parts(messages: DataFrame) -> DataFrame:
     )
 
 
+def sender_activity(messages: DataFrame) -> DataFrame:
+    """Message count and mean text length per sender, sender name and capture day, in one pass."""
+    return messages.groupBy("user_id", "user_first_name", "context_date").agg(
+        F.count(F.lit(1)).alias("message_amount"),
+        round_half_up(F.avg(text_length("text"))).alias("average_message_length"),
+    )
+
+
 def messages_per_hour_weekday_week(messages: DataFrame) -> DataFrame:
     """Rows per (hour, ISO weekday, ISO week) of the send time, ordered by week
     then weekday, NULLs last. Weeks of different years share a group."""

@@ -8,17 +8,17 @@ replaces only that day's partition, so reruns are idempotent.
 ``overwrite_day`` upserts one reprocessed day into an existing table.
 
 Every run also writes its quarantine: rejected files and rejected update
-elements, each with the reason, beside the table. The parsed envelopes are
-persisted for the run so the rows, the quarantine and the status counts do
-not parse the JSON again; a lost cached block is recomputed from lineage.
+elements, each with the reason, beside the table. The parsed updates of a run
+are staged as a table in the session's shared folder, so the rows, the
+quarantine and the status counts come from one parse.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +26,12 @@ from chatlake.functions.timefns import processing_timestamp
 from chatlake.operators.dedup import dedup_updates
 from chatlake.operators.envelopes import (
     classify_elements,
-    explode_updates,
-    flatten_updates,
+    flat_message_columns,
     parse_files,
 )
 from chatlake.schemas import ETL_COLUMNS, FLAT_COLUMNS
-from chatlake.sinks.parquet_sink import append_days, overwrite_days, rewrite_table
+from chatlake.session import new_run_dir
+from chatlake.sinks.parquet_sink import append_days, overwrite_days, replace_day, rewrite_table
 
 STATUS_NO_FILES = "no_files"
 STATUS_NO_ROWS = "no_rows"
@@ -66,44 +66,51 @@ def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ETL_READ_SCHEMA).select(*ETL_COLUMNS)
 
 
-class _ParsedRun:
-    """Parsed envelopes of one run, persisted once and shared by every output."""
+def stage_updates(raw: DataFrame) -> DataFrame:
+    """Every update of the raw files in flat columns, parsed once and written down.
 
-    def __init__(self, raw: DataFrame):
-        shaped = parse_files(raw.select("file_key", "context_date", "content"))
-        self.shaped = shaped.select("file_key", "context_date", "reason", "usable", "result").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        self.elements = classify_elements(explode_updates(self.shaped))
+    ``reason`` says why a file, or with a ``position`` an element of it, is
+    set aside; it is NULL for a row to keep. A file without any element has
+    one row without a position.
+    """
+    shaped = parse_files(raw.select("file_key", "context_date", "content"))
+    places = F.posexplode_outer("result").alias("position", "element")
+    updates = classify_elements(shaped.select("file_key", "context_date", F.col("reason").alias("file_reason"), places))
+    reason = F.when(F.col("position").isNull(), F.col("file_reason")).otherwise(F.col("reject_reason"))
+    folder = new_run_dir(raw.sparkSession, "updates")
+    updates.select(*flat_message_columns(F.col("element")), "context_date", "file_key", "position", reason.alias("reason")).write.parquet(folder)
+    return raw.sparkSession.read.parquet(folder)
+
+
+def kept_updates(staged: DataFrame) -> DataFrame:
+    return staged.where(F.col("position").isNotNull() & F.col("reason").isNull()).drop("reason")
 
-    def flat(self) -> DataFrame:
-        return flatten_updates(self.elements)
 
-    def counts(self):
-        row = self.shaped.agg(
-            F.count(F.lit(1)).alias("files"), F.count_if(F.col("usable")).alias("usable")
-        ).first()
-        return int(row["files"]), int(row["usable"] or 0)
+def count_files(staged: DataFrame) -> tuple[int, int]:
+    """Number of files, and of those that can feed the table."""
+    one_each = staged.where("position IS NULL OR position = 0")
+    usable = F.count_if(F.col("position").isNotNull() | F.col("reason").isNull())
+    return tuple(one_each.agg(F.count(F.lit(1)), usable).first())
 
-    def write_quarantine(self, root: str, day: date | None = None) -> None:
-        """Rejected files and elements, each with its reason, under ``root``.
 
-        Days are replaced, not appended, so a rerun leaves one copy; with
-        ``day`` only that day's rejects are written (not the look-back's).
-        """
-        files = self.shaped.where(~F.col("usable"))
-        elements = self.elements.where(F.col("reject_reason").isNotNull())
-        if day is not None:
-            files = files.where(F.col("context_date") == F.lit(day))
-            elements = elements.where(F.col("context_date") == F.lit(day))
-        overwrite_days(files.select("file_key", "reason", "context_date"), f"{root}/files")
-        overwrite_days(
-            elements.select("file_key", "position", F.col("reject_reason").alias("reason"), "context_date"),
-            f"{root}/elements",
-        )
+def rejects(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rejected files and rejected elements, each with its reason."""
+    bad = staged.where(F.col("reason").isNotNull())
+    files = bad.where(F.col("position").isNull()).select("file_key", "reason", "context_date")
+    return files, bad.where(F.col("position").isNotNull()).select("file_key", "position", "reason", "context_date")
 
-    def release(self) -> None:
-        self.shaped.unpersist()
+
+def write_quarantine(staged: DataFrame, root: str, day: date | None = None) -> None:
+    """Replace the quarantine under ``root``, or one day of it, by the rejects of a run.
+
+    A file that has been repaired since therefore leaves it, even if nothing
+    is rejected any more.
+    """
+    for rows, kind in zip(rejects(staged), ("files", "elements"), strict=True):
+        if day is None:
+            rewrite_table(rows, f"{root}/{kind}")
+        else:
+            replace_day(rows, f"{root}/{kind}", day)
 
 
 def _stamped(flat: DataFrame, run_at: datetime) -> DataFrame:
@@ -121,32 +128,22 @@ def etl_day(spark: SparkSession, raw: DataFrame, day, table_root: str, quarantin
     A day with no files, or no usable rows, writes nothing and says so.
     """
     d = _as_day(day)
-    run_at = run_at or datetime.now()
-    run = _ParsedRun(raw.where(F.col("context_date") == F.lit(d)))
-    try:
-        files, usable = run.counts()
-        if files == 0:
-            return EtlResult(STATUS_NO_FILES, _empty(spark), 0, 0, 0)
-        run.write_quarantine(quarantine_root, day=d)
-        rows = _stamped(run.flat(), run_at).persist(StorageLevel.MEMORY_AND_DISK)
-        n = rows.count()
-        if n == 0:
-            rows.unpersist()
-            return EtlResult(STATUS_NO_ROWS, _empty(spark), files, usable, 0)
-        append_days(rows, table_root)
-        rows.unpersist()
-    finally:
-        run.release()
-    back = read_table(spark, table_root).where(F.col("context_date") == F.lit(d))
-    return EtlResult(STATUS_WRITTEN, back, files, usable, n)
+    staged = stage_updates(raw.where(F.col("context_date") == F.lit(d)))
+    files, usable = count_files(staged)
+    write_quarantine(staged, quarantine_root, d)
+    rows = kept_updates(staged)
+    return _finish(rows, files, usable, d, table_root, run_at, append_days)
 
 
-def first_captures(raw: DataFrame, days: list[date] | None = None) -> DataFrame:
-    """Flat rows of the given days (all when None), first capture per update."""
-    if days is not None:
-        raw = raw.where(F.col("context_date").isin([F.lit(d) for d in days]))
-    shaped = parse_files(raw.select("file_key", "context_date", "content"))
-    return dedup_updates(flatten_updates(classify_elements(explode_updates(shaped))))
+def _finish(rows: DataFrame, files: int, usable: int, day: date, table_root: str, run_at: datetime | None,
+            write: Callable[[DataFrame, str], None]) -> EtlResult:
+    """Write a day's rows, if there are any, and report on it."""
+    spark, n = rows.sparkSession, rows.count()
+    if n == 0:
+        return EtlResult(STATUS_NO_ROWS if files else STATUS_NO_FILES, _empty(spark), files, usable, 0)
+    write(_stamped(rows, run_at or datetime.now()), table_root)
+    back = read_table(spark, table_root).where(F.col("context_date") == F.lit(day))
+    return EtlResult(STATUS_WRITTEN, back, files, usable, n)
 
 
 def etl_day_dedup(spark: SparkSession, raw: DataFrame, day, table_root: str, quarantine_root: str,
@@ -159,27 +156,13 @@ def etl_day_dedup(spark: SparkSession, raw: DataFrame, day, table_root: str, qua
     leaves the stored day in place.
     """
     d = _as_day(day)
-    run_at = run_at or datetime.now()
     days = [d - timedelta(days=k) for k in range(lookback_days, -1, -1)]
-    run = _ParsedRun(raw.where(F.col("context_date").isin([F.lit(x) for x in days])))
-    try:
-        files, usable = run.counts()
-        day_files = run.shaped.where(F.col("context_date") == F.lit(d))
-        if day_files.isEmpty():
-            return EtlResult(STATUS_NO_FILES, _empty(spark), 0, 0, 0)
-        run.write_quarantine(quarantine_root, day=d)
-        kept = dedup_updates(run.flat()).where(F.col("context_date") == F.lit(d))
-        rows = _stamped(kept, run_at).persist(StorageLevel.MEMORY_AND_DISK)
-        n = rows.count()
-        if n > 0:
-            overwrite_days(rows, table_root)
-        rows.unpersist()
-    finally:
-        run.release()
-    if n == 0:
-        return EtlResult(STATUS_NO_ROWS, _empty(spark), files, usable, 0)
-    back = read_table(spark, table_root).where(F.col("context_date") == F.lit(d))
-    return EtlResult(STATUS_WRITTEN, back, files, usable, n)
+    staged = stage_updates(raw.where(F.col("context_date").isin([F.lit(x) for x in days])))
+    own = staged.where(F.col("context_date") == F.lit(d))
+    files, usable = count_files(own)
+    write_quarantine(own, quarantine_root, d)
+    rows = dedup_updates(kept_updates(staged)).where(F.col("context_date") == F.lit(d))
+    return _finish(rows, files, usable, d, table_root, run_at, overwrite_days)
 
 
 def etl_backfill(spark: SparkSession, raw: DataFrame, table_root: str, quarantine_root: str,
@@ -188,14 +171,10 @@ def etl_backfill(spark: SparkSession, raw: DataFrame, table_root: str, quarantin
 
     The table is rewritten as a whole, so a rerun yields the same table.
     """
-    run_at = run_at or datetime.now()
-    run = _ParsedRun(raw)
-    try:
-        files, usable = run.counts()
-        run.write_quarantine(quarantine_root)
-        rewrite_table(_stamped(dedup_updates(run.flat()), run_at), table_root)
-    finally:
-        run.release()
+    staged = stage_updates(raw)
+    files, usable = count_files(staged)
+    write_quarantine(staged, quarantine_root)
+    rewrite_table(_stamped(dedup_updates(kept_updates(staged)), run_at or datetime.now()), table_root)
     back = read_table(spark, table_root)
     return EtlResult(STATUS_WRITTEN, back, files, usable, -1)
 

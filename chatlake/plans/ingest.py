@@ -1,10 +1,9 @@
 """Ingest: validate captured poll responses and land them in the raw zone.
 
 Accepted bodies are compacted to one line of JSON (unknown keys kept) and
-appended as one object per poll under its capture day (UTC-03:00) and its
-20-digit capture stamp; rejected responses go to a
-quarantine table with their reason. Both writes append, so earlier days are
-never touched. The job is one narrow stage: no shuffle.
+appended under their capture day (UTC-03:00): as text lines, and as ledger
+rows that keep each poll's key. Rejected responses go to a quarantine table
+with their reason. All writes append, so earlier days are never touched.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from chatlake.functions.jsonfns import compact_json
 from chatlake.functions.timefns import batch_key, capture_date
 from chatlake.operators.responses import parse_responses
-from chatlake.functions.paths import file_name
-from chatlake.sinks.text_sink import append_objects
+from chatlake.sinks.parquet_sink import append_days
+from chatlake.sinks.text_sink import append_lines
 
 INGEST_COLUMNS = ["response_id", "captured_at", "context_date", "file_key", "envelope"]
 
@@ -49,16 +48,18 @@ class IngestResult:
     quarantine_root: str
 
 
-def ingest_responses(responses: DataFrame, raw_root: str, quarantine_root: str) -> IngestResult:
-    """Land accepted envelopes as text lines and quarantine the rejected responses."""
-    accepted = landed_envelopes(responses)
-    append_objects(
-        accepted.select("envelope", "context_date", file_name("file_key").alias("file_name")),
-        raw_root,
-        content="envelope",
-    )
+def ingest_responses(responses: DataFrame, raw_root: str, quarantine_root: str, ledger_root: str) -> IngestResult:
+    """Land accepted envelopes in the ledger and as text lines, and quarantine the rejected responses.
+
+    The text is written from the ledger rows of this run, so the bodies are
+    parsed once for both; ``accepted`` reads the ledger back.
+    """
+    append_days(landed_envelopes(responses), ledger_root)
+    accepted = responses.sparkSession.read.parquet(ledger_root).select(*INGEST_COLUMNS)
+    new = accepted.join(responses.select("response_id"), "response_id", "left_semi")
+    append_lines(new, raw_root)
     rejected = rejected_responses(responses)
     rejected.hint("rebalance", "context_date").write.mode("append").partitionBy("context_date").parquet(
         quarantine_root
     )
-    return IngestResult(accepted=accepted, raw_root=raw_root, quarantine_root=quarantine_root)
+    return IngestResult(accepted=new, raw_root=raw_root, quarantine_root=quarantine_root)

@@ -18,7 +18,6 @@ from chatlake.plans.etl import etl_day_dedup
 from chatlake.plans.ingest import ingest_responses
 from chatlake.plans.reporting import run_report_suite
 from chatlake.schemas import CAPTURE_OFFSET
-from chatlake.sinks.text_sink import read_objects
 from chatlake.sources.catalog import ensure_table
 
 SUMMARY_SCHEMA = "step STRING, detail STRING, rows BIGINT, ok BOOLEAN"
@@ -42,11 +41,11 @@ def run_tick(spark: SparkSession, new_responses: DataFrame, workspace: str, now:
     table = table or "chat_messages_" + workspace.rstrip("/").rsplit("-", 1)[-1]
     steps = []
 
-    landed = ingest_responses(new_responses, raw_root, f"{workspace}/raw_rejected")
+    landed = ingest_responses(new_responses, raw_root, f"{workspace}/raw_rejected", f"{workspace}/ledger")
     steps.append(("ingest", raw_root, landed.accepted.count(), True))
 
     day = (now + timedelta(hours=_offset_hours(offset))).date() - timedelta(days=1)
-    raw = read_objects(spark, raw_root).withColumnRenamed("line", "content")
+    raw = spark.read.parquet(f"{workspace}/ledger").withColumnRenamed("envelope", "content")
     result = etl_day_dedup(spark, raw, day, table_root, f"{workspace}/quarantine", now)
     steps.append(("etl", f"{day.isoformat()} {result.status}", result.rows_written, True))
 

@@ -33,9 +33,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: the session's checkpoint directory.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage every
-    executor can reach. Only when the session has none (a local session, a
-    test) is a fresh local folder created and registered as the checkpoint
-    directory.
+    executor can reach, and it must be set. Only a local session without one
+    gets a fresh local folder, registered as the checkpoint directory.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -45,11 +44,12 @@ def work_root(spark: SparkSession) -> str:
     if sc is not None:
         current = sc.getCheckpointDir() or current
         if not current:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="chatlake-"))
             current = sc.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="chatlake-")
-        spark.conf.set("spark.checkpoint.dir", current)
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return current.rstrip("/")
 
 

@@ -8,7 +8,10 @@ one task and ``coalesce(1)`` would serialise the job.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PARTITION = "context_date"
 
@@ -36,6 +39,12 @@ def overwrite_days(df: DataFrame, root: str) -> None:
     )
 
 
+def replace_day(df: DataFrame, root: str, day: date) -> None:
+    """Replace one day by its rows in ``df``, which may be none; other days stay."""
+    rows = df.where(F.col(PARTITION) == F.lit(day)).drop(PARTITION)
+    rows.write.mode("overwrite").parquet(f"{root}/{PARTITION}={day.isoformat()}")
+
+
 def rewrite_table(df: DataFrame, root: str) -> None:
     """Replace the whole table at ``root`` (a full rebuild): days absent from
     ``df`` disappear, whatever the session's default overwrite mode."""

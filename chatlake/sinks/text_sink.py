@@ -1,11 +1,7 @@
 """The raw zone as text files partitioned by capture day.
 
-Each raw object (one poll's envelope) is stored under
-``root/context_date=D/file=<name>/``: the capture day and the object name
-are directory levels, so the key of every object survives the round trip,
-and content is kept as is, multi-line or broken content included. Writes
-append: earlier days and objects are never touched. Ingest writes compact
-one-line envelopes, so each object is one line of JSON.
+Every line holds one object, and adaptive execution packs a day's lines into
+few files. Writes append: earlier days and objects are never touched.
 """
 
 from __future__ import annotations
@@ -16,31 +12,23 @@ from pyspark.sql import functions as F
 from chatlake.schemas import ZONE_FOLDER
 
 
+def append_lines(df: DataFrame, root: str, content: str = "envelope") -> None:
+    """Append one line per row under ``context_date=D/``; the content has no line breaks."""
+    lines = df.select(F.col(content).alias("value"), "context_date")
+    lines.hint("rebalance", "context_date").write.mode("append").partitionBy("context_date").text(root)
+
+
 def append_objects(df: DataFrame, root: str, name: str = "file_name", content: str = "line") -> None:
-    """Append one text object per row under ``context_date=D/file=<name>/``."""
-    (
-        df.select(F.col(content).alias("value"), "context_date", F.col(name).alias("file"))
-        .repartition("context_date", "file")
-        .sortWithinPartitions("context_date", "file")
-        .write.mode("append")
-        .partitionBy("context_date", "file")
-        .text(root)
-    )
+    """Append objects of any text with their names, each as one line of JSON."""
+    line = F.to_json(F.struct(F.col(name).alias("file"), F.col(content).alias("content")))
+    append_lines(df.select(line.alias("envelope"), "context_date"), root)
 
 
 def read_objects(spark: SparkSession, root: str, folder: str = ZONE_FOLDER) -> DataFrame:
-    """One row per stored object: its key, capture day and content unchanged.
-
-    Partition values are read as text and typed afterwards, which works the
-    same for folders written by batch jobs and by the streaming file sink.
-    """
-    objects = (
-        spark.read.schema("value STRING, context_date STRING, file STRING").text(root, wholetext=True)
-    )
-    # The writer ends every object with one line separator; drop exactly that one.
-    content = F.when(F.endswith("value", F.lit("\n")), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
+    """One row per object of :func:`append_objects`: its key, capture day and content unchanged."""
+    lines = spark.read.schema("value STRING, context_date STRING").text(root)
+    told = lines.select("context_date", F.from_json("value", "file STRING, content STRING").alias("object"))
+    key = F.concat(F.lit(f"{folder}/context_date="), "context_date", F.lit("/"), "object.file")
+    return told.select(
+        key.alias("file_key"), F.col("context_date").cast("date").alias("context_date"), F.col("object.content").alias("line")
     )
-    key = F.concat(F.lit(f"{folder}/context_date="), F.col("context_date").cast("string"), F.lit("/"), F.col("file"))
-    return objects.select(key.alias("file_key"), F.col("context_date").cast("date").alias("context_date"),
-                          content.alias("line"))

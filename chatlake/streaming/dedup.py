@@ -1,30 +1,46 @@
-"""Dropping repeated updates across micro-batches with bounded state."""
+"""Keeping the first capture of each update in a table that files stream into."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.operators.dedup import dedup_updates
+from chatlake.session import new_run_dir
+from chatlake.sinks.parquet_sink import overwrite_days, replace_day
 
-def dedup_stream(flat: DataFrame, event_time: str = "modified_at", delay: str = "3 days") -> DataFrame:
-    """Keep the first arriving copy of each update id; NULL ids pass untouched.
 
-    ``dropDuplicatesWithinWatermark`` remembers an update id only until the
-    watermark (latest ``event_time`` minus ``delay``) passes its first copy,
-    so the state stays bounded by the updates of the last ``delay`` and is
-    restored from the checkpoint after a restart. Rows without an update id
-    are routed around the operator; grouped together they would collapse
-    into one.
+def merge_captures(new: DataFrame, root: str) -> list:
+    """Bring flat rows into the table at ``root`` and return the days that changed.
+
+    The table then holds what a rebuild from all files so far would: of every
+    update the copy with the smallest (context_date, file_key, position),
+    however late it arrived. Merging the same rows again changes nothing. Only
+    days with new rows or with copies of their updates are read in full and
+    rewritten; the search for copies reads one column, within the range of
+    the new ids.
     """
-    # Watermarks need an instant (TIMESTAMP); the UTC wall clock (TIMESTAMP_NTZ)
-    # becomes one through its epoch microseconds, independent of the session zone.
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(event_time)))
-    with_id = (
-        flat.where(F.col("update_id").isNotNull())
-        .withColumn("_event_time", instant)
-        .withWatermark("_event_time", delay)
-        .dropDuplicatesWithinWatermark(["update_id"])
-        .drop("_event_time")
-    )
-    return with_id.unionByName(flat.where(F.col("update_id").isNull()))
+    spark = new.sparkSession
+    days = {r[0] for r in new.select("context_date").distinct().collect()}
+    if not days:
+        return []
+    try:
+        stored = spark.read.schema(new.schema).parquet(root)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = None
+    both = new
+    if stored is not None:
+        low, high = new.agg(F.min("update_id"), F.max("update_id")).first()
+        copies = stored.where(F.col("update_id").between(low, high)).join(new.select("update_id"), "update_id", "left_semi")
+        days |= {r[0] for r in copies.select("context_date").distinct().collect()}
+        both = new.unionByName(stored.where(F.col("context_date").isin(*days)))
+    folder = new_run_dir(spark, "merged")
+    dedup_updates(both).write.parquet(folder)
+    merged = spark.read.parquet(folder)
+    overwrite_days(merged, root)
+    for day in days - {r[0] for r in merged.select("context_date").distinct().collect()}:
+        replace_day(merged, root, day)
+    return sorted(days)

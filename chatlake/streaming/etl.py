@@ -1,86 +1,44 @@
-"""Streaming ETL: flatten raw files as they land and drop repeated updates.
+"""Streaming ETL: bring raw files into the message table as they land.
 
-The raw-file stream is parsed once per micro-batch. Kept updates are
-deduplicated across micro-batches with bounded state (see
-:func:`chatlake.streaming.dedup.dedup_stream`) and appended to the
-day-partitioned table through the exactly-once file sink; rejected files
-and elements go to a quarantine stream. Both queries checkpoint, so a stop
-and restart resumes where it left off without emitting a row twice.
+Each micro-batch is parsed once. Its kept updates are merged into the
+day-partitioned table, which always holds the first capture of each update;
+its rejected files and elements go to the quarantine. Both steps give the
+same result when a batch is replayed, so a stop and restart at any point
+neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatlake.operators.envelopes import classify_elements, explode_updates, flatten_updates, parse_files
-from chatlake.schemas import ETL_COLUMNS
-from chatlake.streaming.dedup import dedup_stream
+from chatlake.plans.etl import kept_updates, rejects, stage_updates
+from chatlake.streaming.dedup import merge_captures
 
 TWO_MINUTES = {"processingTime": "2 minutes"}
 
 
-@dataclass
-class EtlStream:
-    table: StreamingQuery
-    quarantine: StreamingQuery
-
-    def await_all(self, timeout: float | None = None) -> None:
-        for q in (self.table, self.quarantine):
-            q.awaitTermination(timeout)
-
-    def stop(self) -> None:
-        for q in (self.table, self.quarantine):
-            q.stop()
-
-
-def _elements(raw_stream: DataFrame) -> DataFrame:
-    shaped = parse_files(raw_stream.select("file_key", "context_date", "modified_at", "content"))
-    return shaped, classify_elements(explode_updates(shaped, keep=("file_key", "context_date", "modified_at")))
-
-
-def deduplicated_rows(raw_stream: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Flat rows of kept updates, first arriving copy per update id."""
-    _, elements = _elements(raw_stream)
-    flat = flatten_updates(elements, keep=("context_date", "file_key", "position", "modified_at"))
-    return dedup_stream(flat, "modified_at", delay).withColumn("source_file", F.col("file_key"))
-
-
-def quarantine_rows(raw_stream: DataFrame) -> DataFrame:
-    """Rejected files (position NULL) and rejected elements, with the reason."""
-    shaped, elements = _elements(raw_stream)
-    files = shaped.where(~F.col("usable")).select(
-        "file_key", F.lit(None).cast("int").alias("position"), "reason", "context_date"
-    )
-    bad = elements.where(F.col("reject_reason").isNotNull()).select(
-        "file_key", "position", F.col("reject_reason").alias("reason"), "context_date"
-    )
-    return files.unionByName(bad)
-
-
 def start_etl_stream(raw_stream: DataFrame, table_root: str, quarantine_root: str, checkpoint_root: str,
-                     trigger: dict | None = None, delay: str = "3 days") -> EtlStream:
-    """Start the table and quarantine queries; two-minute trigger by default."""
-    trigger = trigger or TWO_MINUTES
-    rows = deduplicated_rows(raw_stream, delay).select(*ETL_COLUMNS)
-    table_q = (
-        rows.writeStream.format("parquet")
-        .partitionBy("context_date")
-        .option("path", table_root)
-        .option("checkpointLocation", f"{checkpoint_root}/table")
-        .trigger(**trigger)
-        .start()
-    )
-    quarantine_q = (
-        quarantine_rows(raw_stream)
-        .writeStream.format("parquet")
-        .partitionBy("context_date")
-        .option("path", quarantine_root)
-        .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-        .trigger(**trigger)
+                     trigger: dict | None = None, after: Callable[[list], None] | None = None) -> StreamingQuery:
+    """Start the query; two-minute trigger by default.
+
+    Table rows keep ``file_key`` and ``position``. Rejects lie in a folder per
+    batch. ``after`` is called with the days that a batch changed, if any.
+    """
+
+    def land(batch: DataFrame, number: int) -> None:
+        staged = stage_updates(batch)
+        for rows, kind in zip(rejects(staged), ("files", "elements"), strict=True):
+            rows.write.mode("overwrite").parquet(f"{quarantine_root}/{kind}/batch={number}")
+        days = merge_captures(kept_updates(staged), table_root)
+        if after and days:
+            after(days)
+
+    return (
+        raw_stream.writeStream.foreachBatch(land)
+        .option("checkpointLocation", checkpoint_root)
+        .trigger(**(trigger or TWO_MINUTES))
         .start()
     )
-    return EtlStream(table_q, quarantine_q)

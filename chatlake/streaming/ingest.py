@@ -4,9 +4,9 @@ Two queries share the response stream, each with its own checkpoint and an
 exactly-once file sink, so a stop and restart at any point neither loses nor
 repeats a response:
 
-* the raw zone: one text object per accepted poll under
-  ``context_date=D/file=<stamp>.json``, the day taken from the capture
-  instant, so responses that arrive late still land under their own day;
+* the raw zone: one line of text per accepted poll under ``context_date=D``,
+  the day taken from the capture instant, so responses that arrive late still
+  land under their own day;
 * the landing ledger: Parquet rows (response_id, captured_at, context_date,
   file_key, envelope) partitioned by capture day.
 """
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatlake.functions.paths import file_name
 from chatlake.plans.ingest import INGEST_COLUMNS, landed_envelopes
 
 TWO_MINUTES = {"processingTime": "2 minutes"}
@@ -44,12 +43,10 @@ def start_ingest_stream(responses: DataFrame, raw_root: str, ledger_root: str, c
     """Start the ingest queries; ``trigger`` defaults to a two-minute processing time."""
     trigger = trigger or TWO_MINUTES
     landed = landed_envelopes(responses)
-    objects = landed.select(
-        F.col("envelope").alias("value"), "context_date", file_name("file_key").alias("file")
-    )
+    lines = landed.select(F.col("envelope").alias("value"), "context_date")
     raw_q = (
-        objects.writeStream.format("text")
-        .partitionBy("context_date", "file")
+        lines.writeStream.format("text")
+        .partitionBy("context_date")
         .option("path", raw_root)
         .option("checkpointLocation", f"{checkpoint_root}/raw_zone")
         .trigger(**trigger)

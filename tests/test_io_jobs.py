@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from chatlake.functions import jsonfns, timefns
 from chatlake.operators import dedup, envelopes, reports
 from chatlake.plans import etl, reporting
 from chatlake.schemas import RAW_FILE_SCHEMA, RESPONSE_SCHEMA, STORED_SCHEMA
@@ -134,12 +135,49 @@ def test_stream_etl_resumes_without_repeats(spark, workdir):
         _raw(spark, [f]).write.parquet(f"{landing}/chunk{i:03d}")
         s = stream_etl.start_etl_stream(raw_file_stream(spark, f"{landing}/chunk*", 1), f"{workdir}/t",
                                         f"{workdir}/q", f"{workdir}/cp", DRAIN)
-        s.await_all()
+        s.awaitTermination()
     got = spark.read.parquet(f"{workdir}/t")
     ids = [r["update_id"] for r in got.collect()]
     assert sorted(i for i in ids if i is not None) == [1, 2, 3] and ids.count(None) == 1
 
 
+def test_stream_keeps_the_first_capture_however_late_it_arrives(spark, workdir):
+    late = ("chat/context_date=2023-12-28/z.json", "2023-12-28", dt.datetime(2023, 12, 28),
+            [_update(3, 3, 1703700000, "first"), _update(9, 9, 1703700000, "never seen")])
+    files = [*_files(), late]
+    for i, f in enumerate(files):
+        _raw(spark, [f]).write.parquet(f"{workdir}/landing/chunk{i:03d}")
+        stream_etl.start_etl_stream(raw_file_stream(spark, f"{workdir}/landing/chunk*", 1), f"{workdir}/t",
+                                    f"{workdir}/q", f"{workdir}/cp", DRAIN).awaitTermination()
+    got = spark.read.parquet(f"{workdir}/t").select("update_id", "text", "context_date")
+    want = etl.etl_backfill(spark, _raw(spark, files), f"{workdir}/b", f"{workdir}/bq").rows
+    assert_same_bag(spark_rows(got), spark_rows(want.select("update_id", "text", "context_date")))
+
+
+def test_repaired_file_leaves_the_quarantine(spark, workdir):
+    raw = _raw(spark, _files())
+    broken = raw.withColumn("content", F.lit('{"ok": true, "resu'))  # cut off on purpose
+    for run in (lambda r: etl.etl_backfill(spark, r, f"{workdir}/t", f"{workdir}/q"),
+                lambda r: etl.etl_day_dedup(spark, r, "2024-01-08", f"{workdir}/t", f"{workdir}/q2")):
+        run(broken)
+        run(raw)
+    assert spark.read.schema("file_key STRING").parquet(f"{workdir}/q/files").count() == 0
+    assert spark.read.schema("file_key STRING").parquet(f"{workdir}/q2/files").count() == 0
+
+
+def test_one_json_document_and_nothing_else(spark):
+    cases = {'{"a":1}': True, '{"a":1}\n': True, "[1]\t\r\n": True, " 1 ": True, "1,2": False, "": False, "  ": False,
+             '{"a":1}] {}': False, '{"a":1}] x}': False, "{} {}": False, '{"a":': False, "null": True}
+    df = spark.createDataFrame([(k,) for k in cases], "t STRING")
+    assert {r[0]: r[1] for r in df.select("t", jsonfns.parse_document("t")["valid"]).collect()} == cases
+
+
+def test_send_time_in_milliseconds_does_not_stop_a_job(spark):
+    df = spark.createDataFrame([(1704628800,), (1704628800123,), (None,)], "date BIGINT")
+    years = [r[0] for r in df.select(F.year(timefns.whole_seconds(timefns.epoch_to_timestamp("date")))).collect()]
+    assert years == [2024, 55987, None]
+
+
 def test_stream_ingest_lands_each_response_once(spark, workdir):
     # Made-up poll responses.
     rows = [(i, dt.datetime(2024, 1, 7, 2 + 2 * (i % 2), 0, i), 200, json.dumps({"ok": True, "result": [{"update_id": i}]}))
@@ -155,7 +193,7 @@ def test_stream_ingest_lands_each_response_once(spark, workdir):
     assert sorted(r["response_id"] for r in ledger.collect()) == [0, 1, 2, 3, 4, 5]
     days = {r["context_date"] for r in ledger.collect()}
     assert days == {dt.date(2024, 1, 6), dt.date(2024, 1, 7)}
-    assert text_sink.read_objects(spark, f"{workdir}/raw").count() == 6
+    assert spark.read.text(f"{workdir}/raw").count() == 6
 
 
 def test_stream_counts_match_batch_across_restart(spark, workdir):
