@@ -161,19 +161,17 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Rows are linked if the overlap of their bags of shingles, repeats counted,
     reaches the similarity; groups are the connected components, named by
     their smallest key. Equal texts always share a group, as do null and empty
-    ones. First every text is compared with one text of each band it is in;
-    then texts that share a band but not yet a group are compared with each
-    other, so that no link between groups is missed.
+    ones. First every text is compared with the busiest text of each band it
+    is in. Then the texts of bands that still hold several groups are searched
+    for every link between groups by their rare shingles.
     """
     rows = stored(sketch(docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")), "text", shingle), "sketches")
-    nodes = rows.groupBy("bag").agg(F.min("key").alias("first"))
-    kept = rows.join(nodes, "bag").filter(F.col("key").eqNullSafe(F.col("first"))).dropDuplicates(["bag"])
-    kept = stored(kept.select("bag", "bands", "text"), "texts")
-    texts = kept.select("bag", "text")
-    banded = kept.select("bag", F.explode("bands").alias("band"))
+    banded = rows.select("bag", "bands").dropDuplicates(["bag"]).select("bag", F.explode("bands").alias("band"))
     shared = banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band")
-    known = shared.groupBy("bag").agg(F.sum("n").alias("met"))
-    shared = stored(shared.join(known, "bag"), "bands")
+    shared = stored(shared.join(shared.groupBy("bag").agg(F.sum("n").alias("met")), "bag"), "bands")
+    firsts = rows.groupBy("bag").agg(F.min("key").alias("first")).join(shared, "bag", "left_semi").withColumnRenamed("bag", "own")
+    kept = rows.join(firsts, (F.col("bag") == F.col("own")) & F.col("key").eqNullSafe(F.col("first")))
+    texts = stored(kept.select("bag", "text").dropDuplicates(["bag"]), "texts")
     centre = shared.groupBy("band").agg(F.max_by("bag", F.struct("met", "bag")).alias("a"))
     stars = shared.join(centre, "band").filter("bag <> a").select("a", F.col("bag").alias("b")).distinct()
     links = stored(verified(stars, texts, shingle, similarity), "links")
