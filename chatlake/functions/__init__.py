@@ -1,49 +1 @@
 """Column expressions: every function takes and returns pyspark Columns."""
-
-from chatlake.functions.cells import stringify
-from chatlake.functions.jsonfns import (
-    compact_json,
-    is_object,
-    json_leaf,
-    parse_document,
-    strip_bom,
-    truthy,
-)
-from chatlake.functions.paths import file_name, file_stem
-from chatlake.functions.textfns import round_half_up, text_length
-from chatlake.functions.timefns import (
-    batch_key,
-    capture_date,
-    epoch_to_timestamp,
-    hour_of_day,
-    iso_week,
-    iso_weekday,
-    local_stamp,
-    previous_day,
-    processing_timestamp,
-    whole_seconds,
-)
-
-__all__ = [
-    "batch_key",
-    "capture_date",
-    "compact_json",
-    "epoch_to_timestamp",
-    "file_name",
-    "file_stem",
-    "hour_of_day",
-    "is_object",
-    "iso_week",
-    "iso_weekday",
-    "json_leaf",
-    "local_stamp",
-    "parse_document",
-    "previous_day",
-    "processing_timestamp",
-    "round_half_up",
-    "stringify",
-    "strip_bom",
-    "text_length",
-    "truthy",
-    "whole_seconds",
-]
