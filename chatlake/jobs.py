@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions import jsonfns, paths, timefns
-from chatlake.operators import approx, conform, dedup, envelopes, quality, reports, responses
+from chatlake.operators import activity, approx, conform, dedup, envelopes, gaps, quality, reports, responses, versions
 from chatlake.plans import etl, ingest, reporting, tick
 from chatlake.schemas import ETL_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA
 from chatlake.session import new_run_dir
@@ -147,6 +147,10 @@ def dedup_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.dedup_updates(envelopes.flatten_raw_files(read_raw_files(spark, tables_dir)))
 
 
+def current_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.current_messages(read_raw_files(spark, tables_dir))
+
+
 def update_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelopes.update_accounting(read_raw_files(spark, tables_dir))
 
@@ -235,6 +239,14 @@ def user_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.user_renames(_messages(spark, tables_dir))
 
 
+def chat_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.chat_sessions(_messages(spark, tables_dir))
+
+
+def sender_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.sender_retention(_messages(spark, tables_dir))
+
+
 def capture_lag_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.capture_lag_per_day(_messages(spark, tables_dir))
 
@@ -377,5 +389,9 @@ def poll_repeat_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.poll_repeat_ratio(read_responses(spark, tables_dir))
 
 
+def update_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gaps.update_gaps(read_responses(spark, tables_dir))
+
+
 def responses_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.responses_to_messages(read_responses(spark, tables_dir))

@@ -55,8 +55,6 @@ SELECT message_id, user_id, coalesce(user_is_bot, is_bot) AS user_is_bot, user_f
 FROM messages
 """
 
-ROWS_PER_DAY_SQL = "SELECT context_date, count(*)::BIGINT AS rows FROM messages GROUP BY context_date"
-
 MESSAGE_AMOUNT_PER_DAY_SQL = (
     "SELECT context_date, count(*)::BIGINT AS message_amount FROM messages GROUP BY context_date"
 )

@@ -29,8 +29,6 @@ from chatlake.functions.jsonfns import (
     parse_document,
 )
 
-# Reasons a raw file cannot feed the ETL, in the order they are checked.
-FILE_REASONS = ["empty", "not_json", "not_object", "no_result", "result_not_array"]
 # Reasons an update element is set aside, in the order they are checked.
 ELEMENT_REASONS = ["not_object", "bad_message", "bad_from", "bad_chat"]
 

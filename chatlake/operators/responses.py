@@ -24,9 +24,6 @@ from chatlake.functions.timefns import capture_date
 from chatlake.operators.dedup import first_capture
 from chatlake.operators.envelopes import classify_elements, flatten_updates
 
-# Rejection reasons in the order they are checked.
-RESPONSE_REASONS = ["no_response", "status", "not_json", "not_object", "not_ok"]
-
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add parsed (valid JSON), value (VARIANT), is_obj, accepted and reason."""
