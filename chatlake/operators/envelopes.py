@@ -29,9 +29,6 @@ from chatlake.functions.jsonfns import (
     parse_document,
 )
 
-# Reasons an update element is set aside, in the order they are checked.
-ELEMENT_REASONS = ["not_object", "bad_message", "bad_from", "bad_chat"]
-
 _UPDATE = "struct<update_id: variant, message: variant>"
 _MESSAGE = "struct<message_id: variant, from: variant, chat: variant, date: variant, text: variant>"
 _SENDER = "struct<id: variant, is_bot: variant, first_name: variant>"
@@ -251,43 +248,17 @@ def rejections_per_day(raw: DataFrame) -> DataFrame:
     """Quarantined files and update elements per capture day and reason.
 
     The health view of the raw zone: how much input the ETL sets aside, and
-    why. Each file is parsed once; element reasons are counted with
-    higher-order functions over its ``result`` array, so no explode or
-    per-element shuffle happens, and the roll-up is one small aggregation.
+    why. Files and their elements are counted in one scan and one aggregation;
+    groups without a reason leave after it, so no filter repeats the parse.
     """
     shaped = parse_files(raw.select("file_key", "context_date", "content"))
-    r = F.col("result")
-    def has_reason(reason):
-        return lambda e: _element_reason(e) == reason
-
-    per_reason = {
-        reason: F.when(F.col("usable"), _count(r, has_reason(reason))).otherwise(0)
-        for reason in ELEMENT_REASONS
-    }
-    per_file = shaped.select(
-        "context_date",
-        F.col("reason").alias("file_reason"),
-        *[v.alias(k) for k, v in per_reason.items()],
-    )
-    files = (
-        per_file.where(F.col("file_reason").isNotNull())
-        .groupBy("context_date", F.col("file_reason").alias("reason"))
-        .agg(F.count(F.lit(1)).alias("rejected"))
-        .withColumn("kind", F.lit("file"))
-    )
-    elements = (
-        per_file.groupBy("context_date")
-        .agg(*[F.sum(k).alias(k) for k in ELEMENT_REASONS])
-        .select("context_date", F.explode(F.map_from_arrays(
-            F.array(*[F.lit(k) for k in ELEMENT_REASONS]),
-            F.array(*[F.col(k) for k in ELEMENT_REASONS]),
-        )).alias("reason", "rejected"))
-        .where(F.col("rejected") > 0)
-        .withColumn("kind", F.lit("element"))
-    )
-    return files.unionByName(elements).select(
-        "context_date", "kind", "reason", F.col("rejected").cast("bigint").alias("rejected")
-    )
+    places = F.posexplode_outer("result").alias("position", "element")
+    updates = classify_elements(shaped.select("context_date", F.col("reason").alias("file_reason"), places))
+    whole = F.col("position").isNull()
+    kind = F.when(whole, "file").otherwise("element").alias("kind")
+    reason = F.when(whole, F.col("file_reason")).otherwise(F.col("reject_reason")).alias("reason")
+    counted = updates.select("context_date", kind, reason).groupBy("context_date", "kind", "reason")
+    return counted.agg(F.count("reason").alias("rejected")).where("rejected > 0")
 
 
 # DuckDB statements of the raw-file operators over a ``raw_files`` view,

@@ -7,7 +7,7 @@ truthy (present and not false, null, 0, "", [] or {}).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.jsonfns import (
@@ -50,16 +50,20 @@ def valid_responses(responses: DataFrame) -> DataFrame:
 
 
 def response_rejections(responses: DataFrame) -> DataFrame:
-    """Rejected polls counted by reason and status code, with first and last time seen."""
+    """Rejected polls counted by reason and status code, with first and last time seen.
+
+    Accepted polls leave after the aggregation: a filter before it would parse
+    every body a second time.
+    """
     return (
         parse_responses(responses)
-        .where(~F.col("accepted"))
         .groupBy("reason", "status_code")
         .agg(
-            F.count(F.lit(1)).alias("responses"),
+            F.count("reason").alias("responses"),
             F.min("captured_at").alias("first_seen"),
             F.max("captured_at").alias("last_seen"),
         )
+        .where("responses > 0")
     )
 
 
@@ -88,67 +92,58 @@ def envelope_to_json(responses: DataFrame) -> DataFrame:
     )
 
 
-def accepted_updates(responses: DataFrame) -> DataFrame:
-    """Elements of accepted responses: response columns, context_date, position, element."""
-    p = parse_responses(responses)
+def response_updates(responses: DataFrame) -> DataFrame:
+    """Elements of accepted responses: response columns, context_date, position, element.
+
+    A response that is rejected or carries nothing has one row without a position.
+    """
     accepted_result = F.when(F.col("accepted"), array_elements(F.col("value"), "$.result"))
-    # Outer explode with a filter on the generated column keeps the parse
-    # from being copied into a filter pushed below it (see explode_updates).
-    return p.select(
+    return parse_responses(responses).select(
         "response_id",
         "captured_at",
+        "accepted",
         capture_date("captured_at").alias("context_date"),
         F.posexplode_outer(accepted_result).alias("position", "element"),
-    ).where(F.col("position").isNotNull())
+    )
+
+
+def accepted_updates(responses: DataFrame) -> DataFrame:
+    """The rows of :func:`response_updates` that hold an element."""
+    # A filter on the generated column keeps the parse from being copied
+    # into a filter pushed below it (see explode_updates).
+    return response_updates(responses).where(F.col("position").isNotNull()).drop("accepted")
 
 
 def ingest_status_per_day(responses: DataFrame) -> DataFrame:
     """Per capture day: polls, accepted, rejected, updates carried and distinct updates."""
-    p = parse_responses(responses).withColumn("context_date", capture_date("captured_at"))
-    carried = F.when(
-        F.col("accepted"), F.coalesce(F.array_size(array_elements(F.col("value"), "$.result")), F.lit(0))
-    ).otherwise(0)
-    polls = p.groupBy("context_date").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count_if(F.col("accepted")).alias("accepted"),
-        F.sum(carried).cast("bigint").alias("updates"),
-    )
-    ids = accepted_updates(responses).select(
-        "context_date", json_leaf(F.col("element"), "$.update_id", "bigint").alias("update_id")
-    )
-    distinct = ids.groupBy("context_date").agg(F.count_distinct("update_id").alias("distinct_updates"))
-    return polls.join(distinct, "context_date", "left").select(
-        "context_date",
-        "responses",
-        "accepted",
-        (F.col("responses") - F.col("accepted")).alias("rejected"),
-        "updates",
-        F.coalesce("distinct_updates", F.lit(0)).alias("distinct_updates"),
+    update_id = json_leaf(F.col("element"), "$.update_id", "bigint").alias("update_id")
+    rows = response_updates(responses).select("context_date", "accepted", "position", update_id)
+    one_each = F.coalesce(F.col("position"), F.lit(0)) == 0
+    counted = rows.groupBy("context_date").agg(
+        F.count_if(one_each).alias("responses"),
+        F.count_if(one_each & F.col("accepted")).alias("accepted"),
+        F.count_if(one_each & ~F.col("accepted")).alias("rejected"),
+        F.count("position").alias("updates"),
+        F.count_distinct("update_id").alias("distinct_updates"),
     )
+    return counted
 
 
 def poll_repeat_ratio(responses: DataFrame) -> DataFrame:
     """Per capture day: update elements seen, and update ids seen for the first time.
 
-    The first appearance of an update is the smallest (captured_at,
-    response_id) over the whole table, found with one partially aggregated
-    ``min`` per update id.
+    An update is new on the first day it was captured. Its copies are first
+    counted per day, so what is compared for an update is one row a day.
     """
     ids = accepted_updates(responses).select(
-        "context_date",
-        "captured_at",
-        "response_id",
-        json_leaf(F.col("element"), "$.update_id", "bigint").alias("update_id"),
+        "context_date", json_leaf(F.col("element"), "$.update_id", "bigint").alias("update_id")
     ).where(F.col("update_id").isNotNull())
-    seen = ids.groupBy("context_date").agg(F.count(F.lit(1)).alias("seen"))
-    first = (
-        ids.groupBy("update_id")
-        .agg(F.min(F.struct("captured_at", "response_id", "context_date")).alias("f"))
-        .groupBy(F.col("f.context_date").alias("context_date"))
-        .agg(F.count(F.lit(1)).alias("new"))
-    )
-    return seen.join(first, "context_date", "left").select(
-        "context_date", "seen", F.coalesce("new", F.lit(0)).alias("new")
+    per_day = ids.groupBy("update_id", "context_date").agg(F.count(F.lit(1)).alias("n"))
+    first_day = F.min("context_date").over(Window.partitionBy("update_id"))
+    return (
+        per_day.withColumn("is_new", F.col("context_date") == first_day)
+        .groupBy("context_date")
+        .agg(F.sum("n").alias("seen"), F.count_if("is_new").alias("new"))
     )
 
 
