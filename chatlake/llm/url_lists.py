@@ -8,9 +8,20 @@ from pyspark.sql import functions as F
 ADDED = ("host", "blocked", "entry", "category", "listed_from")
 
 
+AUTHORITY = r"(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//"
+"""What stands before the authority of a full URL."""
+OTHER_SCHEME = r"[^/?#:]*:(?!\d{0,5}(?:[/?#]|$))"
+"""A colon that begins no port, as in mailto: and data:, so what follows names no host."""
+HOST = rf"^\s*(?:{AUTHORITY}|(?!{OTHER_SCHEME}))(?:[^/?#\\]*@)?(\[[^\]/?#]*\]|[^:/?#\\\s]*)"
+
+
 def host_of(url: str) -> Column:
-    """Lower-case host of a URL without a final dot; null if it has none."""
-    host = F.rtrim(F.lower(F.expr(f"try_parse_url(`{url}`, 'HOST')")), F.lit("."))
+    """Lower-case host of a URL without a final dot; null if it has none.
+
+    It is cut out of the authority, so a URL with characters that are not
+    allowed in its host, path or query still has one, as has one without a scheme.
+    """
+    host = F.rtrim(F.lower(F.regexp_extract(F.col(f"`{url}`"), HOST, 1)), F.lit("."))
     return F.when(host != "", host)
 
 

@@ -132,6 +132,28 @@ def test_captures_meet_the_list_of_their_time(spark):
     assert [r.url for r in url_lists.judge(captures, changes).filter("blocked").collect()] == ["http://a.BAD.com/x"]
 
 
+def test_hosts_of_irregular_urls_are_judged(spark):
+    hosts = {
+        "http://my_shop.bad.com/": "my_shop.bad.com",
+        "http://bücher.bad.com": "bücher.bad.com",
+        "https://bad.com/x?a=1|2": "bad.com",
+        "https://me:pw@Bad.com.:8080/a b{c}": "bad.com",
+        "http://bad.com/100%": "bad.com",
+        "http://bad.com?next=http://good.com/@x": "bad.com",
+        "bad.com:80/x": "bad.com",
+        "bad.com": "bad.com",
+        "//bad.com/x": "bad.com",
+        "http://[2001:db8::1]:80/": "[2001:db8::1]",
+        "mailto:me@bad.com": None,
+        "file:///bad.com": None,
+        "/bad.com": None,
+        "": None,
+        None: None,
+    }
+    out = spark.createDataFrame([(u,) for u in hosts], "url string").select("url", url_lists.host_of("url").alias("host"))
+    assert {r.url: r.host for r in out.collect()} == hosts
+
+
 def test_held_out_documents_are_recognised(spark, tables_root):
     docs = spark.read.parquet(f"{tables_root}/sf0.01/documents.parquet").select("doc_id", "lang")
     found = language_id.document_languages(spark, f"{tables_root}/sf0.01").join(docs, "doc_id").filter("held_out")
