@@ -28,22 +28,23 @@ def host_of(url: str) -> Column:
 def validity(changes: DataFrame) -> DataFrame:
     """(entry, category, valid_from, valid_to) from dated changes (entry, category, listed, changed_at).
 
-    ``listed`` says whether the entry is on the list from then on. A row holds
-    until the next one of its entry; the last has no end. Of several changes at
-    one time, one that lists wins. Changes without an entry or a time are left out.
+    Each category is a list of its own; ``listed`` says whether the entry is on
+    it from then on. A row holds until the next one of its entry and category;
+    the last has no end. Of several changes at one time, one that lists wins.
+    Changes without an entry or a time are left out.
     """
-    known = changes.filter("entry is not null and changed_at is not null").groupBy(F.lower("entry").alias("entry"), "changed_at")
-    last = known.agg(F.max(F.struct(F.coalesce("listed", F.lit(False)).alias("listed"), "category")).alias("state"))
-    nearest = Window.partitionBy("entry").orderBy("changed_at")
-    held = last.withColumn("valid_to", F.lead("changed_at").over(nearest)).filter("state.listed")
-    return held.select("entry", "state.category", F.col("changed_at").alias("valid_from"), "valid_to")
+    known = changes.filter("entry is not null and changed_at is not null").groupBy(F.lower("entry").alias("entry"), "category", "changed_at")
+    last = known.agg(F.max(F.coalesce("listed", F.lit(False))).alias("listed"))
+    nearest = Window.partitionBy("entry", "category").orderBy("changed_at")
+    held = last.withColumn("valid_to", F.lead("changed_at").over(nearest)).filter("listed")
+    return held.select("entry", "category", F.col("changed_at").alias("valid_from"), "valid_to")
 
 
 def judge(captures: DataFrame, changes: DataFrame, url: str = "url", fetched_at: str = "fetched_at") -> DataFrame:
     """The captures with the entry that blocked each at its fetch time.
 
     An entry names a domain and covers its subdomains; the most specific active
-    one counts. Added columns: ``host``, ``blocked``, ``entry``, ``category`` and
+    one counts, and of its categories the last by name. Added columns: ``host``, ``blocked``, ``entry``, ``category`` and
     ``listed_from``. A capture without a host or a fetch time is not blocked. An
     input column named as an added one is replaced.
 

@@ -132,6 +132,12 @@ def test_captures_meet_the_list_of_their_time(spark):
     assert [r.url for r in url_lists.judge(captures, changes).filter("blocked").collect()] == ["http://a.BAD.com/x"]
 
 
+def test_a_list_keeps_an_entry_that_another_drops(spark):
+    changes = spark.sql("SELECT * FROM VALUES ('bad.com', 'malware', true, TIMESTAMP'2024-01-01'), ('bad.com', 'spam', true, TIMESTAMP'2024-01-02'), ('bad.com', 'spam', false, TIMESTAMP'2024-01-04') t(entry, category, listed, changed_at)")
+    captures = spark.sql("SELECT 'http://bad.com' AS url, make_timestamp(2024, 1, day, 12, 0, 0) AS fetched_at FROM VALUES (1), (3), (5) t(day)")
+    assert [r.category for r in url_lists.judge(captures, changes).orderBy("fetched_at").collect()] == ["malware", "spam", "malware"]
+
+
 def test_hosts_of_irregular_urls_are_judged(spark):
     hosts = {
         "http://my_shop.bad.com/": "my_shop.bad.com",
