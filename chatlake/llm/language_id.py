@@ -128,6 +128,8 @@ def fit(docs: DataFrame, text: str = "text", label: str = "lang", per_label: int
     """
     docs = docs.filter(F.col(label).isNotNull())
     n, found = document_frequencies(docs, text)
+    if not n:
+        return Model([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0))
     idf = np.log((1 + n) / (1 + found)) + 1
     rows = sample(docs, text, label, per_label)
     labels = sorted({k for k, _, _ in rows})
@@ -174,7 +176,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     def compute(column: pa.Array) -> list[pa.Array]:
         m = shared.value
         if not m.labels:
-            return [column, pa.array([UNKNOWN] * len(column)), pa.array(np.zeros(len(column)))]
+            return [column, pa.array([UNKNOWN] * len(column), pa.string()), pa.array(np.zeros(len(column)))]
         offsets, grams, is_letter = features(column)
         total = sum(sums(m.weights[x], offsets) for x in grams)
         chance = softmax((total / np.maximum(2 * np.diff(offsets), 1)[:, None] + m.bias) / m.temperature)

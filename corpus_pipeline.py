@@ -19,10 +19,11 @@ def with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: those that are null, empty or hold no letter.
 
-    The predicted language replaces a missing one; a given one stays.
+    The predicted language replaces a missing one; a given one stays. If no
+    document has one to learn from, those with a letter stay as unknown.
     """
     found = language_id.identify(docs, language_id.fit(docs))
-    return found.filter(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.filter((F.col("lang_pred") != language_id.UNKNOWN) | F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

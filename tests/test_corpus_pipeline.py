@@ -1,0 +1,17 @@
+"""Stages of the corpus pipeline on small made-up documents."""
+
+import pytest
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def documents(spark, rows):
+    return spark.createDataFrame([(i, text, None, "web", len(text or "")) for i, text in rows], SCHEMA)
+
+
+@pytest.mark.parametrize("texts", [[], ["some words", "été", "12 !", "", None]])
+def test_unlabelled_documents_with_letters_stay(spark, texts):
+    out = corpus_pipeline.identify_languages(spark, documents(spark, enumerate(texts)), "").collect()
+    assert sorted((r.text, r.lang) for r in out) == [(t, "und") for t in texts[:2]]
