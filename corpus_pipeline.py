@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm import decontamination, language_id, near_duplicates, packing, substring_dedup
+from chatlake.llm.components import stored
 from chatlake.session import new_run_dir
 
 
@@ -27,11 +28,15 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; without ids, the first text."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    firsts = groups.groupBy("group").count().select(F.col("group").alias("first"))
-    kept = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near copies; one without an id only if none has one.
+
+    Ids may be missing or repeated, so each row gets a number of its own, which
+    is stored because it could change if the rows were read again.
+    """
+    number = F.struct(F.col("doc_id").isNull(), "doc_id", F.monotonically_increasing_id().alias("row"))
+    rows = stored(docs.withColumn("number", number), "numbered")
+    firsts = near_duplicates.group_near_duplicates(rows, "number").select(F.col("group.row").alias("first")).distinct()
+    return rows.join(firsts, F.col("number.row") == F.col("first"), "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

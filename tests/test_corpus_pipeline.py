@@ -15,3 +15,9 @@ def documents(spark, rows):
 def test_unlabelled_documents_with_letters_stay(spark, texts):
     out = corpus_pipeline.identify_languages(spark, documents(spark, enumerate(texts)), "").collect()
     assert sorted((r.text, r.lang) for r in out) == [(t, "und") for t in texts[:2]]
+
+
+def test_different_documents_without_an_id_or_with_the_same_stay(spark):
+    rows = [(None, "one text"), (None, "another text"), (5, "a third"), (5, "a fourth"), (7, "one text"), (6, "one text"), (5, "a third")]
+    out = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "").collect()
+    assert sorted((r.text, r.doc_id or 0) for r in out) == [("a fourth", 5), ("a third", 5), ("another text", 0), ("one text", 6)]
