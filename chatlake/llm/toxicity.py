@@ -18,7 +18,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm import columns
@@ -70,7 +70,7 @@ class Lexicon:
         for entry, weight in self.weights.items():
             found.add_word(entry, (len(entry), weight))
         for phrase in self.exceptions:
-            found.add_word(fold(phrase), (len(phrase), None))
+            found.add_word(fold(phrase), (len(fold(phrase)), None))
         if found:
             found.make_automaton()
         return found
@@ -119,24 +119,44 @@ def word_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), *(pa.array([side[k] for k in keys], pa.int64()) for side in found)], ["entry", "clean", "toxic"])
 
 
-def fit(docs: DataFrame, text: str = "text", label: str = "toxic", per_label: int = 3000, least: float = 0.03, ratio: float = 20.0) -> Lexicon:
+def surprise(share: Column | float) -> Column:
+    """How far the counts toxic and clean are from that share of toxic ones: the statistic of a likelihood-ratio test."""
+    share, n = F.lit(share), F.col("toxic") + F.col("clean")
+    return 2 * sum(F.when(F.col(k) > 0, F.col(k) * F.log(F.col(k) / (n * p))).otherwise(0.0) for k, p in (("toxic", share), ("clean", 1 - share)))
+
+
+def fit(docs: DataFrame, text: str = "text", label: str = "toxic", per_label: int = 3000, least: int = 5, certain: float = 20.0) -> Lexicon:
     """Learn a lexicon from about per_label toxic and per_label clean texts.
 
-    An entry is a word beginning found in at least that share of the toxic
-    texts, and that many times as often as in clean ones. Of nested ones the
-    longest that loses no more than a tenth of the hits stays. Rows with any
-    other label, or none, are left out; without labelled texts the lexicon is
-    empty and every text scores the same low value.
+    An entry is a word beginning found in at least that number of toxic texts,
+    and in more of them than chance explains; words of a rare language count
+    as much as others. Its weight is the logarithm of how many times as often
+    toxic texts have it, so hits of weak entries add up. Phrases in which an
+    entry is no sign of toxicity become exceptions. Rows with any other label,
+    or none, are left out; without texts of both labels the lexicon is empty
+    and every text scores the same low value.
     """
     rows = labelled_sample(docs.select(F.col(label).alias("label"), F.col(text).alias("text")), "label", per_label)
     totals = dict(map(tuple, rows.groupBy("label").count().collect()))
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    if not toxic:
+    if not toxic or not clean:
         return Lexicon({})
-    found = rows.mapInArrow(word_beginnings, "entry string, clean long, toxic long").groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counted = rows.mapInArrow(word_beginnings, "entry string, clean long, toxic long").groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     rate = F.col("toxic") / toxic / ((F.col("clean") + 0.5) / (clean + 1))
-    entries = {r.entry: (r.toxic, float(np.log(r.rate))) for r in found.withColumn("rate", rate).filter((F.col("toxic") >= max(5, least * toxic)) & (F.col("rate") >= ratio)).collect()}
-    lexicon = Lexicon(closed(entries))
+    found = counted.filter(F.col("toxic") >= least).select("entry", "clean", "toxic", rate.alias("rate"), surprise(toxic / (toxic + clean)).alias("surprise"))
+    entries = {r.entry: r for r in found.filter((F.col("rate") > 1) & (F.col("surprise") >= certain)).collect()}
+    chosen = telling({k: r.surprise for k, r in entries.items()})
+    lexicon = Lexicon({k: float(np.log(entries[k].rate)) for k in chosen})
+    shares = {k: (entries[k].toxic + 0.5) / (entries[k].toxic + entries[k].clean + 1) for k in chosen}
+
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [(x, share, 1 - k, k) for k, t in zip(batch.column("label").to_pylist(), batch.column("text").to_pylist(), strict=True) for x, share in neighbours(lexicon, shares, fold(t or ""))]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out, strict=True) if out else [()] * 4, (pa.string(), pa.float64(), pa.int64(), pa.int64()), strict=True)], ["phrase", "share", "clean", "toxic"])
+
+    near = rows.mapInArrow(phrases, "phrase string, share double, clean long, toxic long").groupBy("phrase", "share").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    harmless = (F.col("clean") >= least) & (F.col("toxic") / toxic <= F.col("clean") / clean) & (surprise(F.col("share")) >= certain)
+    lexicon = Lexicon(lexicon.weights, sorted({r.phrase for r in near.filter(harmless).select("phrase").collect()}))
 
     def densities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,16 +167,23 @@ def fit(docs: DataFrame, text: str = "text", label: str = "toxic", per_label: in
     return lexicon
 
 
-def closed(entries: dict[str, tuple[int, float]]) -> dict[str, float]:
-    """Shortest entries, each grown while one longer entry keeps nine tenths of its hits."""
-    out = {}
-    for entry in sorted(entries, key=len):
-        if any(entry.startswith(k) for k in out) or any(entry[:n] in entries for n in range(3, len(entry))):
-            continue
-        while longer := [k for k in entries if len(k) == len(entry) + 1 and k.startswith(entry) and entries[k][0] >= 0.9 * entries[entry][0]]:
-            entry = longer[0]
-        out[entry] = entries[entry][1]
-    return out
+def telling(entries: dict[str, float]) -> list[str]:
+    """Of entries that begin one another, those with the highest values."""
+    out: set[str] = set()
+    beginnings: set[str] = set()
+    for entry in sorted(entries, key=lambda k: (-entries[k], -len(k), k)):
+        own = {entry[:n] for n in range(1, len(entry) + 1)}
+        if entry not in beginnings and own.isdisjoint(out):
+            out.add(entry)
+            beginnings |= own
+    return sorted(out)
+
+
+def neighbours(lexicon: Lexicon, shares: dict[str, float], folded: str) -> set[tuple[str, float]]:
+    """Each hit's word with the word before or after it, and the share of toxic texts among those with the entry."""
+    hits = {start: shares[folded[start:end]] for start, end, _ in lexicon.hits(folded)}
+    words = [m.span() for m in WORD.finditer(folded)] if hits else []
+    return {(folded[a:b], hits[at]) for (a, x), (y, b) in zip(words, words[1:], strict=False) for at in (a, y) if at in hits}
 
 
 def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> tuple[float, float]:

@@ -172,6 +172,16 @@ def test_folded_entries_count_outside_exceptions():
     assert lexicon.density("a clown fish") == lexicon.density("unclown") == lexicon.density(None) == 0.0
 
 
+def test_rare_entries_and_harmless_phrases_are_learned(spark):
+    # Texts and labels are made up for the test.
+    toxic = ["you clown today"] * 584 + ["you bolzak today"] * 16
+    clean = ["you see a clown fish today"] * 20 + ["you see it today"] * 580
+    rows = [(i, text, int(i < len(toxic))) for i, text in enumerate(toxic + clean)]
+    lexicon = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert lexicon.density("bolzak") > 0 and lexicon.density("you clown") > 0
+    assert lexicon.density("one more clown fish") == 0 and toxicity.fold("clown fish") in lexicon.exceptions
+
+
 @pytest.mark.parametrize("run", [substring_dedup.remove_repeated_passages, long_matches.remove_long_matches, near_duplicates.group_near_duplicates, packing.pack])
 def test_empty_tables_give_empty_results(spark, run):
     assert run(frame(spark, [])).count() == 0
