@@ -38,28 +38,44 @@ def deal(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
     return dealt, (total // RANGE_BYTES).bit_length()
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """Sorted hashes, each once; many times faster than numpy's unique, which hashes them anew."""
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
+
+
 def ranges(hashes: np.ndarray, bits: int) -> list[tuple[int, np.ndarray]]:
     """Sorted hashes cut where their leading bits change."""
     cuts = np.searchsorted(hashes, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
     return [(k, part) for k, part in enumerate(np.split(hashes, cuts)) if len(part)]
 
 
-def shared_hashes(dealt: DataFrame, bits: int, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """For each block and range, which of the block's distinct hashes another block has too."""
+def shared_hashes(dealt: DataFrame, bits: int, hashes_of: Callable[..., np.ndarray], known: DataFrame | None = None) -> DataFrame:
+    """For each block and range, which of the block's distinct hashes another block has too.
+
+    With earlier answers given as ``known``, hashes_of also gets those to its block.
+    """
 
     def ask(table: pa.Table) -> pa.Table:
+        return packed(table, hashes_of(table))
+
+    def ask_again(table: pa.Table, answers: pa.Table) -> pa.Table:
+        return packed(table, hashes_of(table, answers))
+
+    def packed(table: pa.Table, hashes: np.ndarray) -> pa.Table:
         block = table.column("block")[0].as_py()
-        parts = ranges(np.unique(hashes_of(table)), bits)
+        parts = ranges(distinct(np.sort(hashes)), bits)
         return pa.table({"block": pa.array([block] * len(parts), pa.int64()), "part": pa.array([k for k, _ in parts], pa.int64()), "hashes": pa.array([x.tobytes() for _, x in parts], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         asked = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes")]
         every = np.sort(np.concatenate(asked))
-        several = np.unique(every[1:][every[1:] == every[:-1]])
+        several = distinct(every[1:][every[1:] == every[:-1]])
         shared = [np.packbits(find(x, several)).tobytes() for x in asked]
         return pa.table({"block": table.column("block"), "part": table.column("part"), "shared": pa.array(shared, pa.binary())})
 
-    return dealt.groupBy("block").applyInArrow(ask, ASKED).groupBy("part").applyInArrow(answer, ANSWERED)
+    by_block = dealt.groupBy("block")
+    asked = by_block.applyInArrow(ask, ASKED) if known is None else by_block.cogroup(known.groupBy("block")).applyInArrow(ask_again, ASKED)
+    return asked.groupBy("part").applyInArrow(answer, ANSWERED)
 
 
 def find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -71,11 +87,11 @@ def find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 def repeated(hashes: np.ndarray, answers: pa.Table, bits: int) -> np.ndarray:
     """Which of a block's hashes occur twice in it or in another block, by the answers to it."""
-    distinct, at, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    values, at, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     several = counts > 1
     told = dict(zip(answers.column("part").to_pylist(), answers.column("shared"), strict=True))
     lo = 0
-    for k, part in ranges(distinct, bits):
+    for k, part in ranges(values, bits):
         flags = np.frombuffer(told[k].as_buffer(), np.uint8)
         several[lo : lo + len(part)] |= np.unpackbits(flags, count=len(part)).astype(bool)
         lo += len(part)

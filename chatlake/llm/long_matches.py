@@ -1,38 +1,31 @@
-"""Remove byte strings that occur more than once in a corpus, with run-length indexes.
+"""Remove byte strings that occur more than once in a corpus.
 
 Every window of the match length has an anchor: its byte n-gram with the
 smallest hash. Equal windows have equal anchors, so a window whose anchor
-occurs once in the corpus occurs once itself. The stretches of text around the
-other anchors are dealt by anchor to many small run-length indexes. To keep
-these short, each stretch is parsed into phrases where its contents say so, and
-the index is built over phrases. Its matching statistics tell which windows
-have all their whole phrases elsewhere; a hash of the full window settles those.
+occurs once in the corpus occurs once itself. The other windows are told apart
+by a hash of all their bytes. Those hashes are spread evenly, so a passage that
+many texts have after different beginnings fills no single task.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm import blocks, rolling
-from chatlake.llm.run_index import matching_statistics
+from chatlake.llm.components import stored
 
 GRAM = 64
 AT_ONCE = 1 << 21
 """Windows looked at together; also bounds the memory of a very long text."""
-SEPARATOR = b"\xff"
-"""Ends each string of an index; no UTF-8 text has this byte."""
-TRIGGER, PHRASE = 8, 16
-"""A phrase begins where the hash of so many bytes is a multiple of the second number."""
 ADDED = "kept binary, n_bytes long, n_removed long, n_spans long"
-STRETCHES = "part long, block long, stretch long, several boolean, bytes binary"
-MATCHES = "block long, stretch long, starts binary"
 
 
-def stretches(texts: rolling.Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: first byte, end of the last window, hash of the anchor and of the content."""
+def stretches(texts: rolling.Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor: first byte, end of the last window, and hash of the anchor."""
     long = np.flatnonzero(np.diff(texts.offsets) >= length)
     starts = rolling.covered(len(texts.data), texts.offsets[long], np.diff(texts.offsets)[long] - length + 1)
     out, span = [], length - GRAM + 1
@@ -50,28 +43,16 @@ def stretches(texts: rolling.Texts, length: int) -> tuple[np.ndarray, np.ndarray
         first[1:] &= ~same
         last[:-1] &= ~same
         first, end = np.flatnonzero(first), np.flatnonzero(last) + length
-        out.append((first + lo, end + lo, rolling.mix(grams[place[first]]), rolling.run_hashes(data, first, end)))
-    return tuple(np.concatenate(x) for x in zip(*out, strict=True)) if out else (*np.zeros((2, 0), np.int64), *np.zeros((2, 0), np.uint64))
-
-
-def repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:
-    """For each of several different strings, where substrings of the length begin that occur elsewhere in them."""
-    data = np.frombuffer(b"".join(x + SEPARATOR for x in strings), np.uint8)
-    heads = np.cumsum([0, *(len(x) + 1 for x in strings)])
-    values, at = rolling.BYTE_VALUES[data], np.arange(len(data) - TRIGGER + 1)
-    said = np.flatnonzero(rolling.run_hashes(values, at, at + TRIGGER) % np.uint64(PHRASE) == 0)
-    cuts = np.union1d(said, np.concatenate([heads, heads[1:] - 1]))
-    _, phrases = np.unique(rolling.run_hashes(values, cuts[:-1], cuts[1:]), return_inverse=True)
-    longest = np.append(matching_statistics(phrases, np.searchsorted(cuts, heads[:-1])), 0)
-
-    starts = np.flatnonzero(rolling.covered(len(data), heads[:-1], np.diff(heads) - length))
-    phrase = np.concatenate([[0], np.searchsorted(cuts, said), [len(phrases)]])
-    first = phrase[np.searchsorted(said, starts) + 1]
-    last = phrase[np.searchsorted(said, starts + length - TRIGGER, "right")]
-    starts = starts[longest[first] >= last - first]
-    _, same, counts = np.unique(rolling.run_hashes(values, starts, starts + length), return_inverse=True, return_counts=True)
-    starts = starts[counts[same] > 1]
-    return [x - head for x, head in zip(np.split(starts, np.searchsorted(starts, heads[1:-1])), heads, strict=False)]
+        out.append((first + lo, end + lo, rolling.mix(grams[place[first]])))
+    return tuple(np.concatenate(x) for x in zip(*out, strict=True)) if out else (*np.zeros((2, 0), np.int64), np.zeros(0, np.uint64))
+
+
+def windows(texts: rolling.Texts, length: int, answers: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and hash of every window whose anchor is repeated, by the answers to the block."""
+    first, end, anchor = stretches(texts, length)
+    again = blocks.repeated(anchor, answers, bits)
+    starts = np.flatnonzero(rolling.covered(len(texts.data), first[again], (end - first)[again] - length + 1))
+    return starts, texts.hash_words(starts, starts + length)
 
 
 def remove_long_matches(docs: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
@@ -86,39 +67,17 @@ def remove_long_matches(docs: DataFrame, text: str = "text", length: int = 400)
     """
     dealt, bits = blocks.deal(docs, text)
     schema, unpack = blocks.restored(docs, text, ADDED)
-    anchors = blocks.shared_hashes(dealt, bits, lambda table: stretches(rolling.Texts(table.column("text")), length)[2])
-
-    def send(table: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = rolling.Texts(table.column("text"))
-        first, end, anchor, content = stretches(texts, length)
-        again = np.flatnonzero(blocks.repeated(anchor, answers, bits))
-        distinct, at, counts = np.unique(content[again], return_index=True, return_counts=True)
-        own = again[at]
-        block = pa.array(np.full(len(own), table.column("block")[0].as_py() if len(own) else 0))
-        part = anchor[own] >> np.uint64(62 - bits)
-        strings = pa.array([texts.data[a:b].tobytes() for a, b in zip(first[own], end[own], strict=True)], pa.binary())
-        return pa.table([pa.array(part.astype(np.int64)), block, pa.array(distinct.view(np.int64)), pa.array(counts > 1), strings], names=["part", "block", "stretch", "several", "bytes"])
-
-    def match(table: pa.Table) -> pa.Table:
-        coded = table.column("bytes").combine_chunks().dictionary_encode()
-        which, strings = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        several = np.bincount(which, 1 + table.column("several").to_numpy(), len(strings)) > 1
-        starts = [np.arange(len(x) - length + 1) if copied else own for x, copied, own in zip(strings, several, repeated_starts(strings, length), strict=True)]
-        packed = [x.astype(np.int32).tobytes() for x in starts]
-        return pa.table([table.column("block"), table.column("stretch"), pa.array([packed[k] for k in which], pa.binary())], names=["block", "stretch", "starts"])
-
-    def cut(table: pa.Table, matches: pa.Table) -> pa.Table:
-        texts = rolling.Texts(table.column("text"))
-        first, _, _, content = stretches(texts, length)
-        known = dict(zip(matches.column("stretch").to_pylist(), matches.column("starts").to_pylist(), strict=True))
-        starts = [np.frombuffer(known[k], np.int32) + at for at, k in zip(first, content.view(np.int64).tolist(), strict=True) if k in known]
-        gone = rolling.covered(len(texts.data), np.concatenate([np.zeros(0, np.int64), *starts]), length)
+    anchors = stored(blocks.shared_hashes(dealt, bits, lambda table: stretches(rolling.Texts(table.column("text")), length)[2]), "anchors")
+    shared = blocks.shared_hashes(dealt, bits, lambda table, answers: windows(rolling.Texts(table.column("text")), length, answers, bits)[1], anchors)
+    answered = anchors.withColumn("full", F.lit(False)).union(shared.withColumn("full", F.lit(True)))
+
+    def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, full = rolling.Texts(table.column("text")), answers.column("full")
+        starts, hashes = windows(texts, length, answers.filter(pc.invert(full)), bits)
+        gone = rolling.covered(len(texts.data), starts[blocks.repeated(hashes, answers.filter(full), bits)], length)
         return pa.table([table.column("row"), *without(texts, gone)], names=schema.names)
 
-    by_block = dealt.groupBy("block")
-    sent = by_block.cogroup(anchors.groupBy("block")).applyInArrow(send, STRETCHES)
-    matches = sent.groupBy("part").applyInArrow(match, MATCHES)
-    return unpack(by_block.cogroup(matches.groupBy("block")).applyInArrow(cut, schema))
+    return unpack(dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(cut, schema))
 
 
 def without(texts: rolling.Texts, gone: np.ndarray) -> list[pa.Array]:

@@ -4,10 +4,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chatlake.llm import chat_format, cutting_stock, decontamination, language_id, long_matches, near_duplicates, nearest, packing, substring_dedup, toxicity, url_lists
+from chatlake.llm import chat_format, cutting_stock, decontamination, language_id, long_matches, near_duplicates, nearest, packing, rolling, substring_dedup, toxicity, url_lists
 from chatlake.llm.tokens import encoder
 
 SCHEMA = "doc_id long, text string, n_words string"
@@ -58,6 +59,18 @@ def test_repeated_byte_strings_go_and_nothing_else(spark):
     assert sorted(want) == sorted((bytes(r.kept), r.n_removed, r.n_spans) for r in out)
 
 
+def test_windows_around_a_common_passage_are_spread():
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = letters(150)
+    texts = rolling.Texts(pa.array([letters(100) + passage for _ in range(200)]))
+    anchors = long_matches.stretches(texts, 100)[2]
+    answers = pa.table({"part": pa.array([0]), "shared": pa.array([np.packbits(np.zeros(len(np.unique(anchors)), bool)).tobytes()])})
+    starts, hashes = long_matches.windows(texts, 100, answers, 0)
+    assert len(starts) > 200 * 51
+    assert np.bincount((np.unique(hashes) >> np.uint64(60)).astype(int), minlength=16).max() < len(np.unique(hashes)) / 8
+
+
 def test_benchmark_windows_are_cut(spark):
     bench = spark.createDataFrame([(7, "One two THREE four five"), (8, "solo"), (9, None), (None, "nine ten")], "item_id long, text string")
     windows = decontamination.read_windows(bench, length=3)
