@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions import jsonfns, paths, timefns
-from chatlake.operators import activity, approx, conform, dedup, envelopes, gaps, quality, reports, responses, versions
-from chatlake.plans import etl, ingest, reporting, tick
-from chatlake.schemas import ETL_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA
+from chatlake.operators import activity, anomalies, approx, commands, conform, dedup, drift, envelopes, gaps, history, names, quality, reports, responses, totals, trends, versions
+from chatlake.operators import communities as chat_communities
+from chatlake.plans import etl, ingest, reporting, summaries, tick
+from chatlake.schemas import MEMBER_SCHEMA, MESSAGE_LOG_SCHEMA, TABLE_COLUMNS, TABLE_SCHEMA
 from chatlake.session import new_run_dir
 from chatlake.sinks import parquet_sink, text_sink
 from chatlake.sinks.csv_sink import as_text
@@ -151,6 +152,10 @@ def current_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.current_messages(read_raw_files(spark, tables_dir))
 
 
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drift.schema_drift(read_raw_files(spark, tables_dir))
+
+
 def update_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelopes.update_accounting(read_raw_files(spark, tables_dir))
 
@@ -247,6 +252,40 @@ def sender_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.sender_retention(_messages(spark, tables_dir))
 
 
+def sender_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return names.sender_names(_messages(spark, tables_dir))
+
+
+def unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.unusual_hours(_messages(spark, tables_dir))
+
+
+def activity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.activity_totals(_messages(spark, tables_dir))
+
+
+def command_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return commands.command_answers(_messages(spark, tables_dir))
+
+
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.trending_words(_messages(spark, tables_dir))
+
+
+def active_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = f"{new_run_dir(spark, 'active_senders')}/summaries"
+    summaries.store_summaries(_messages(spark, tables_dir), root)
+    return summaries.active_senders(summaries.read_summaries(spark, root))
+
+
+def communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chat_communities.communities(read_declared(spark, table_path(tables_dir, "chat_members"), MEMBER_SCHEMA))
+
+
+def message_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.message_history(read_declared(spark, table_path(tables_dir, "message_log"), MESSAGE_LOG_SCHEMA))
+
+
 def capture_lag_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.capture_lag_per_day(_messages(spark, tables_dir))
 

@@ -78,6 +78,13 @@ RAW_FILE_SCHEMA = T.StructType(
     ]
 )
 
+LANDING_SCHEMA = "landing_id BIGINT, file_key STRING, landed_at TIMESTAMP_NTZ"
+MEMBER_SCHEMA = "user_id BIGINT, chat_id BIGINT, joined_at TIMESTAMP_NTZ"
+MESSAGE_LOG_SCHEMA = (
+    "capture_id BIGINT, captured_at TIMESTAMP_NTZ, update_id BIGINT, chat_id BIGINT, message_id BIGINT, "
+    "date BIGINT, edit_date BIGINT, text STRING"
+)
+
 # Offset of the capture clock: a capture day runs from 03:00 to 03:00 UTC.
 CAPTURE_OFFSET = "-03:00"
 # Offset of the daily ETL clock that picks "yesterday" (a UTC+03:00 worker).

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (runtime coalescing,
 # skew-join splitting, rebalanced writes), zone-free clocks, no web UI.
@@ -56,3 +58,20 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
     return f"{work_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder for what ``job`` stages on its way; it is deleted at the end, also after a failure."""
+    folder = new_run_dir(spark, job)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def written(frame: DataFrame, folder: str) -> DataFrame:
+    """The frame written to a new folder and read back, which ends its lineage."""
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -13,7 +13,7 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read Parquet through a declared schema: columns resolve by name, a
     column a file lacks reads as NULL, extra file columns are ignored."""
     return spark.read.schema(schema).parquet(path)
