@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 BOM = "\ufeff"
 # Characters JSON allows around a value.
 JSON_BLANKS = " \t\n\r"
+# A whole JSON string; it never steps back, so long ones need no stack.
+STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # Stands behind a document while it is parsed.
 LAST = "end-of-document"
 
@@ -99,6 +101,14 @@ def truthy(v) -> Column:
     return x.isNotNull() & ~falsy
 
 
+def without_blanks(text) -> Column:
+    """Valid JSON text on one line: blanks between its tokens go, everything else stays as written.
+
+    So numbers of any length, repeated keys and escapes survive.
+    """
+    return F.regexp_replace(_col(text), rf'({STRING})|[{JSON_BLANKS}]++', "$1")
+
+
 def compact_json(v) -> Column:
     """One-line JSON text of a variant; unknown keys and array order kept."""
     return F.to_json(_col(v))

@@ -12,13 +12,16 @@ do not depend on the wall clock.
 
 from __future__ import annotations
 
+import uuid
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions import jsonfns, paths, timefns
 from chatlake.operators import activity, anomalies, approx, commands, conform, dedup, drift, envelopes, gaps, history, names, quality, reports, responses, totals, trends, versions
 from chatlake.operators import communities as chat_communities
-from chatlake.plans import etl, ingest, reporting, summaries, tick
+from chatlake.plans import etl, ingest, reporting, summaries
 from chatlake.schemas import MEMBER_SCHEMA, MESSAGE_LOG_SCHEMA, TABLE_COLUMNS, TABLE_SCHEMA
 from chatlake.session import new_run_dir
 from chatlake.sinks import parquet_sink, text_sink
@@ -67,18 +70,18 @@ def latest_write(raw: DataFrame):
 # ---------------------------------------------------------------- raw files
 
 
-def etl_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def etl_day(spark: SparkSession, tables_dir: str, day: date | None = None, run_at: datetime | None = None) -> DataFrame:
     raw = read_raw_files(spark, tables_dir)
     run = new_run_dir(spark, "etl_day")
-    return etl.etl_day(spark, raw, busiest_day(raw), f"{run}/table", f"{run}/quarantine",
-                       latest_write(raw)).rows
+    return etl.etl_day(spark, raw, day or busiest_day(raw), f"{run}/table", f"{run}/quarantine",
+                       run_at or latest_write(raw)).rows
 
 
-def etl_day_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def etl_day_dedup(spark: SparkSession, tables_dir: str, day: date | None = None, run_at: datetime | None = None) -> DataFrame:
     raw = read_raw_files(spark, tables_dir)
     run = new_run_dir(spark, "etl_day_dedup")
-    return etl.etl_day_dedup(spark, raw, busiest_day(raw), f"{run}/table", f"{run}/quarantine",
-                             latest_write(raw)).rows
+    return etl.etl_day_dedup(spark, raw, day or busiest_day(raw), f"{run}/table", f"{run}/quarantine",
+                             run_at or latest_write(raw)).rows
 
 
 def etl_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,9 +90,9 @@ def etl_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return etl.etl_backfill(spark, raw, f"{run}/table", f"{run}/quarantine", latest_write(raw)).rows
 
 
-def raw_partition_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_partition_scan(spark: SparkSession, tables_dir: str, day: date | None = None) -> DataFrame:
     raw = read_raw_files(spark, tables_dir)
-    return scan_day(raw, busiest_day(raw))
+    return scan_day(raw, day or busiest_day(raw))
 
 
 def raw_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +171,7 @@ def raw_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every raw file (compacted when it parses, as is otherwise) and read it back."""
     raw = read_raw_files(spark, tables_dir)
     doc = jsonfns.parse_document(F.col("content"))
-    line = F.when(doc["valid"], jsonfns.compact_json(doc["value"])).otherwise(F.col("content"))
+    line = F.when(doc["valid"], jsonfns.without_blanks("content")).otherwise(F.col("content"))
     root = f"{new_run_dir(spark, 'raw_json_sink')}/chat"
     text_sink.append_objects(
         raw.select(line.alias("line"), "context_date", paths.file_name("file_key").alias("file_name")), root
@@ -224,8 +227,7 @@ def dedup_messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def messages_per_day_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    deduped = dedup.dedup_messages_table(_messages(spark, tables_dir))
-    return deduped.groupBy("context_date").agg(F.count(F.lit(1)).alias("message_amount"))
+    return dedup.dedup_messages_per_day(_messages(spark, tables_dir))
 
 
 def duplicate_capture_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,25 +364,21 @@ DEFAULT_SQL = (
 
 
 def sql_query(spark: SparkSession, tables_dir: str, query: str = DEFAULT_SQL) -> DataFrame:
-    view = "chat_messages"
-    conform.table_scan(_messages(spark, tables_dir)).createOrReplaceTempView(view)
-    return catalog.run_sql(spark, query, table=view)
+    """The query over the message table as the catalog declares it; ``IDENTIFIER(:table)`` names it."""
+    table = "chat_messages_" + uuid.uuid4().hex[:12]
+    catalog.declare_files(spark, table, table_path(tables_dir, "messages"))
+    return catalog.run_sql(spark, query, table=table)
 
 
-def parquet_partition_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the busiest day's rows into an empty location and read the table back."""
+def parquet_partition_sink(spark: SparkSession, tables_dir: str, day: date | None = None) -> DataFrame:
+    """Append one day's rows, by default the busiest day's, into an empty location and read the table back."""
     m = conform.table_scan(_messages(spark, tables_dir))
-    day = busiest_message_day(m)
+    day = day or busiest_message_day(m)
     root = f"{new_run_dir(spark, 'parquet_partition_sink')}/chat"
     parquet_sink.append_days(m.where(F.col("context_date") == F.lit(day)), root)
     return spark.read.schema(TABLE_SCHEMA).parquet(root).select(*TABLE_COLUMNS)
 
 
-def tick_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "tick_cycle")
-    return tick.run_tick(spark, read_responses(spark, tables_dir), run)
-
-
 # ---------------------------------------------------------------- responses
 
 

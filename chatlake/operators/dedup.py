@@ -58,6 +58,17 @@ def dedup_messages_table(stored: DataFrame) -> DataFrame:
     return first_capture(stored, "update_id", lineage, content).select(*TABLE_COLUMNS)
 
 
+def dedup_messages_per_day(stored: DataFrame) -> DataFrame:
+    """Rows per capture day that :func:`dedup_messages_table` keeps, found from their days and ids alone.
+
+    Only rows without an update id are compared by their contents.
+    """
+    content = [c for c in stored.columns if c not in ("source_file", "timestamp")]
+    own = F.when(F.col("update_id").isNull(), F.struct(*content))
+    firsts = stored.groupBy("update_id", own.alias("own")).agg(F.min("context_date").alias("context_date"))
+    return firsts.groupBy("context_date").agg(F.count(F.lit(1)).alias("message_amount"))
+
+
 # DuckDB statement of the deduplicated message table over a ``messages`` view.
 # Copies tied on (context_date, source_file, timestamp) are told apart by the
 # remaining columns, NULL first, as the struct ordering of first_capture does.

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.jsonfns import (
     array_elements,
-    compact_json,
     field,
     is_object,
     json_leaf,
     parse_document,
     strip_bom,
     truthy,
+    without_blanks,
 )
 from chatlake.functions.timefns import capture_date
 from chatlake.operators.dedup import first_capture
@@ -84,7 +84,7 @@ def envelope_from_json(responses: DataFrame) -> DataFrame:
 def envelope_to_json(responses: DataFrame) -> DataFrame:
     """Each parsable body as compact one-line JSON, and whether it got no longer."""
     p = parse_responses(responses.where(F.col("body").isNotNull())).where(F.col("parsed"))
-    compact = compact_json(F.col("value"))
+    compact = without_blanks(strip_bom("body"))
     return p.select(
         "response_id",
         compact.alias("compact"),
@@ -294,3 +294,18 @@ SELECT update_id, message_id, user_id, user_is_bot, user_first_name, chat_id, ch
        context_date, response_id
 FROM firsts
 """
+
+# The conversations of all messages that the responses brought in.
+LIVE_CONVERSATIONS_SQL = f"""
+WITH found AS ({RESPONSE_MESSAGES_SQL}),
+once AS (
+  SELECT chat_id, date, user_id FROM found
+  WHERE chat_id IS NOT NULL AND message_id IS NOT NULL AND date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY chat_id, message_id ORDER BY date, user_id NULLS LAST) = 1),
+marked AS (
+  SELECT *, CASE WHEN date - lag(date) OVER (PARTITION BY chat_id ORDER BY date) <= 1800 THEN 0 ELSE 1 END AS opens FROM once),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY chat_id ORDER BY date) AS session FROM marked)
+SELECT chat_id, epoch_ms(min(date) * 1000) AS started_at, epoch_ms(max(date) * 1000) AS ended_at, count(*)::BIGINT AS messages,
+       count(DISTINCT user_id)::BIGINT AS senders, (SELECT max(date) FROM once) - max(date) <= 1800 AS open
+FROM numbered GROUP BY chat_id, session
+"""

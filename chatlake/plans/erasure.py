@@ -2,7 +2,7 @@
 
 Only days that hold one of the accounts are written again. What is to stay of
 them is staged first and then replaces the day, so a run that was cut short can
-simply be started again.
+simply be started again. What was staged is deleted at the end.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions.jsonfns import array_elements, compact_json, is_object, parse_document
-from chatlake.session import new_run_dir
+from chatlake.session import new_run_dir, scratch_dir, written
 from chatlake.sinks import parquet_sink, text_sink
 
 # A key "id" with a number in one-line JSON. A quote inside a string is
@@ -54,12 +54,6 @@ def _per_day(found: DataFrame, store: str) -> DataFrame:
     return counts.where("erased > 0").select(F.lit(store).alias("store"), "context_date", "erased", "kept")
 
 
-def _staged(rows: DataFrame) -> DataFrame:
-    folder = new_run_dir(rows.sparkSession, "erasure")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.parquet(folder)
-
-
 def erase_accounts(spark: SparkSession, zone_root: str, table_root: str, unsearched_root: str, accounts: Sequence[int]) -> DataFrame:
     """Erase the accounts from both stores; returns what each day lost and still holds.
 
@@ -72,20 +66,21 @@ def erase_accounts(spark: SparkSession, zone_root: str, table_root: str, unsearc
     files = search_files(text_sink.read_objects(spark, zone_root), accounts)
     table = spark.read.option("mergeSchema", True).parquet(table_root)
     owned = F.coalesce(F.col("user_id").isin(list(accounts)), F.lit(False)) | F.coalesce(F.col("chat_id").isin(list(accounts)), F.lit(False))
-    sizes = _staged(files.select("file_key", "context_date", "erased", "kept"))
-    sizes.where("kept IS NULL").select("file_key", "context_date").write.mode("overwrite").parquet(unsearched_root)
-    rows = table.select("context_date", owned.cast("int").alias("erased"), (~owned).cast("int").alias("kept"))
-    report = _staged(_per_day(sizes, "raw").union(_per_day(rows, "table")))
-    touched = report.collect()  # at most two rows for each calendar day
-
-    zone_days = [r["context_date"] for r in touched if r["store"] == "raw"]
-    if zone_days:
-        cleaned = _staged(files.where(F.col("context_date").isin(zone_days)).select("file_key", "context_date", "line"))
-        text_sink.overwrite_objects(cleaned.withColumn("file_name", F.substring_index("file_key", "/", -1)), zone_root)
-    table_days = [r["context_date"] for r in touched if r["store"] == "table"]
-    if table_days:
-        left = _staged(table.where(F.col("context_date").isin(table_days) & ~owned))
-        parquet_sink.overwrite_days(left, table_root)
-        for day in (r["context_date"] for r in touched if r["store"] == "table" and r["kept"] == 0):
-            parquet_sink.replace_day(left, table_root, day)
+    with scratch_dir(spark, "erasure") as folder:
+        sizes = written(files.select("file_key", "context_date", "erased", "kept"), f"{folder}/sizes")
+        sizes.where("kept IS NULL").select("file_key", "context_date").write.mode("overwrite").parquet(unsearched_root)
+        rows = table.select("context_date", owned.cast("int").alias("erased"), (~owned).cast("int").alias("kept"))
+        report = written(_per_day(sizes, "raw").union(_per_day(rows, "table")), new_run_dir(spark, "erased"))
+        touched = report.collect()  # at most two rows for each calendar day
+
+        zone_days = [r["context_date"] for r in touched if r["store"] == "raw"]
+        if zone_days:
+            cleaned = files.where(F.col("context_date").isin(zone_days)).select("file_key", "context_date", "line")
+            cleaned = written(cleaned, f"{folder}/files")
+            text_sink.overwrite_objects(cleaned.withColumn("file_name", F.substring_index("file_key", "/", -1)), zone_root)
+        table_days = [r["context_date"] for r in touched if r["store"] == "table"]
+        if table_days:
+            hit = table.where(F.col("context_date").isin(table_days))
+            places = hit.select(parquet_sink.partitions(table)).distinct().collect()
+            parquet_sink.replace_partitions(written(hit.where(~owned), f"{folder}/rows"), table_root, places)
     return report

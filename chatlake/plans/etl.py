@@ -10,12 +10,14 @@ replaces only that day's partition, so reruns are idempotent.
 Every run also writes its quarantine: rejected files and rejected update
 elements, each with the reason, beside the table. The parsed updates of a run
 are staged as a table in the session's shared folder, so the rows, the
-quarantine and the status counts come from one parse.
+quarantine and the status counts come from one parse. The staged table is
+deleted when the run ends.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -30,7 +32,7 @@ from chatlake.operators.envelopes import (
     parse_files,
 )
 from chatlake.schemas import ETL_COLUMNS, FLAT_COLUMNS
-from chatlake.session import new_run_dir
+from chatlake.session import scratch_dir, written
 from chatlake.sinks.parquet_sink import append_days, overwrite_days, replace_day, rewrite_table
 
 STATUS_NO_FILES = "no_files"
@@ -66,7 +68,8 @@ def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ETL_READ_SCHEMA).select(*ETL_COLUMNS)
 
 
-def stage_updates(raw: DataFrame) -> DataFrame:
+@contextmanager
+def staged_updates(raw: DataFrame) -> Iterator[DataFrame]:
     """Every update of the raw files in flat columns, parsed once and written down.
 
     ``reason`` says why a file, or with a ``position`` an element of it, is
@@ -77,9 +80,9 @@ def stage_updates(raw: DataFrame) -> DataFrame:
     places = F.posexplode_outer("result").alias("position", "element")
     updates = classify_elements(shaped.select("file_key", "context_date", F.col("reason").alias("file_reason"), places))
     reason = F.when(F.col("position").isNull(), F.col("file_reason")).otherwise(F.col("reject_reason"))
-    folder = new_run_dir(raw.sparkSession, "updates")
-    updates.select(*flat_message_columns(F.col("element")), "context_date", "file_key", "position", reason.alias("reason")).write.parquet(folder)
-    return raw.sparkSession.read.parquet(folder)
+    flat = updates.select(*flat_message_columns(F.col("element")), "context_date", "file_key", "position", reason.alias("reason"))
+    with scratch_dir(raw.sparkSession, "updates") as folder:
+        yield written(flat, folder)
 
 
 def kept_updates(staged: DataFrame) -> DataFrame:
@@ -128,11 +131,10 @@ def etl_day(spark: SparkSession, raw: DataFrame, day, table_root: str, quarantin
     A day with no files, or no usable rows, writes nothing and says so.
     """
     d = _as_day(day)
-    staged = stage_updates(raw.where(F.col("context_date") == F.lit(d)))
-    files, usable = count_files(staged)
-    write_quarantine(staged, quarantine_root, d)
-    rows = kept_updates(staged)
-    return _finish(rows, files, usable, d, table_root, run_at, append_days)
+    with staged_updates(raw.where(F.col("context_date") == F.lit(d))) as staged:
+        files, usable = count_files(staged)
+        write_quarantine(staged, quarantine_root, d)
+        return _finish(kept_updates(staged), files, usable, d, table_root, run_at, append_days)
 
 
 def _finish(rows: DataFrame, files: int, usable: int, day: date, table_root: str, run_at: datetime | None,
@@ -157,12 +159,12 @@ def etl_day_dedup(spark: SparkSession, raw: DataFrame, day, table_root: str, qua
     """
     d = _as_day(day)
     days = [d - timedelta(days=k) for k in range(lookback_days, -1, -1)]
-    staged = stage_updates(raw.where(F.col("context_date").isin([F.lit(x) for x in days])))
-    own = staged.where(F.col("context_date") == F.lit(d))
-    files, usable = count_files(own)
-    write_quarantine(own, quarantine_root, d)
-    rows = dedup_updates(kept_updates(staged)).where(F.col("context_date") == F.lit(d))
-    return _finish(rows, files, usable, d, table_root, run_at, overwrite_days)
+    with staged_updates(raw.where(F.col("context_date").isin([F.lit(x) for x in days]))) as staged:
+        own = staged.where(F.col("context_date") == F.lit(d))
+        files, usable = count_files(own)
+        write_quarantine(own, quarantine_root, d)
+        rows = dedup_updates(kept_updates(staged)).where(F.col("context_date") == F.lit(d))
+        return _finish(rows, files, usable, d, table_root, run_at, overwrite_days)
 
 
 def etl_backfill(spark: SparkSession, raw: DataFrame, table_root: str, quarantine_root: str,
@@ -171,10 +173,10 @@ def etl_backfill(spark: SparkSession, raw: DataFrame, table_root: str, quarantin
 
     The table is rewritten as a whole, so a rerun yields the same table.
     """
-    staged = stage_updates(raw)
-    files, usable = count_files(staged)
-    write_quarantine(staged, quarantine_root)
-    rewrite_table(_stamped(dedup_updates(kept_updates(staged)), run_at or datetime.now()), table_root)
+    with staged_updates(raw) as staged:
+        files, usable = count_files(staged)
+        write_quarantine(staged, quarantine_root)
+        rewrite_table(_stamped(dedup_updates(kept_updates(staged)), run_at or datetime.now()), table_root)
     back = read_table(spark, table_root)
     return EtlResult(STATUS_WRITTEN, back, files, usable, -1)
 

@@ -30,7 +30,11 @@ def _offset_hours(offset: str) -> int:
 
 def run_tick(spark: SparkSession, new_responses: DataFrame, workspace: str, now: datetime | None = None,
              table: str | None = None, offset: str = CAPTURE_OFFSET) -> DataFrame:
-    """Run one tick over ``new_responses``; outputs live under ``workspace``.
+    """Run one tick over ``new_responses``; the stores live under ``workspace``.
+
+    ``ledger`` holds the raw files landed so far and ``enriched/chat`` the
+    message table; either may be new. Only the days of this tick are read and
+    written.
 
     ``now`` (UTC) defaults to the latest capture instant among the new
     responses, so replaying a tick gives the same day and the same rows.

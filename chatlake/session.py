@@ -10,12 +10,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (runtime coalescing,
-# skew-join splitting, rebalanced writes), zone-free clocks, no web UI.
+# skew-join splitting, rebalanced writes), zone-free clocks, JSON objects that
+# repeat a key (the last one counts), no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -67,8 +69,13 @@ def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_dir(spark, folder)
+
+
+def remove_dir(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the running job has made itself, wherever it is stored."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def written(frame: DataFrame, folder: str) -> DataFrame:

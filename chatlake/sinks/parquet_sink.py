@@ -8,21 +8,29 @@ one task and ``coalesce(1)`` would serialise the job.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 PARTITION = "context_date"
+BLOCK = "block"
+"""Second partition column of tables that a stream merges into: a range of update ids."""
 
 
 def _rebalanced(df: DataFrame) -> DataFrame:
-    return df.hint("rebalance", PARTITION)
+    return df.hint("rebalance", *partitions(df))
+
+
+def partitions(df: DataFrame) -> list[str]:
+    """The columns that a table of these rows is partitioned by."""
+    return [c for c in (PARTITION, BLOCK) if c in df.columns]
 
 
 def append_days(df: DataFrame, root: str) -> None:
     """Append rows under ``root/context_date=YYYY-MM-DD/``."""
-    _rebalanced(df).write.mode("append").partitionBy(PARTITION).parquet(root)
+    _rebalanced(df).write.mode("append").partitionBy(*partitions(df)).parquet(root)
 
 
 def overwrite_days(df: DataFrame, root: str) -> None:
@@ -34,7 +42,7 @@ def overwrite_days(df: DataFrame, root: str) -> None:
         _rebalanced(df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
+        .partitionBy(*partitions(df))
         .parquet(root)
     )
 
@@ -45,6 +53,16 @@ def replace_day(df: DataFrame, root: str, day: date) -> None:
     rows.write.mode("overwrite").parquet(f"{root}/{PARTITION}={day.isoformat()}")
 
 
+def replace_partitions(df: DataFrame, root: str, touched: Iterable[Row]) -> None:
+    """Replace the partitions of ``df``, and leave those touched that it has no rows for empty."""
+    overwrite_days(df, root)
+    names = partitions(df)
+    held = {tuple(r) for r in df.select(names).distinct().collect()}
+    for place in {tuple(r) for r in touched} - held:
+        folder = "/".join(f"{name}={value}" for name, value in zip(names, place, strict=True))
+        df.limit(0).drop(*names).write.mode("overwrite").parquet(f"{root}/{folder}")
+
+
 def rewrite_table(df: DataFrame, root: str) -> None:
     """Replace the whole table at ``root`` (a full rebuild): days absent from
     ``df`` disappear, whatever the session's default overwrite mode."""
@@ -52,6 +70,6 @@ def rewrite_table(df: DataFrame, root: str) -> None:
         _rebalanced(df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy(PARTITION)
+        .partitionBy(*partitions(df))
         .parquet(root)
     )

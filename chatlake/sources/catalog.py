@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chatlake.schemas import TABLE_COLUMNS
 
-_DDL = """
+_COLUMNS = """
 CREATE TABLE IF NOT EXISTS {table} (
   message_id BIGINT,
   user_id BIGINT,
@@ -24,27 +24,44 @@ CREATE TABLE IF NOT EXISTS {table} (
   chat_type STRING,
   text STRING,
   date BIGINT,
-  context_date DATE)
+  context_date DATE{more})
+"""
+_DDL = _COLUMNS + """
 USING parquet
-PARTITIONED BY (context_date)
+PARTITIONED BY (context_date{names})
 LOCATION '{location}'
 """
 
 
+def _escaped(location: str) -> str:
+    return location.replace("'", "\\'")
+
+
+def _declare(spark: SparkSession, table: str, location: str, blocks: bool) -> None:
+    more, names = (", block BIGINT", ", block") if blocks else ("", "")
+    spark.sql(_DDL.format(table=table, location=_escaped(location), more=more, names=names))
+
+
+def declare_files(spark: SparkSession, table: str, location: str) -> None:
+    """Declare the table over Parquet files that aren't partitioned by day."""
+    spark.sql((_COLUMNS + "USING parquet LOCATION '{location}'").format(table=table, location=_escaped(location), more=""))
+
+
 def create_external_table(spark: SparkSession, table: str, location: str) -> DataFrame:
     """Declare the table over existing files, register every partition, read it."""
-    spark.sql(_DDL.format(table=table, location=location.replace("'", "\\'")))
+    _declare(spark, table, location, False)
     repair_partitions(spark, table)
     return table_scan(spark, table)
 
 
-def ensure_table(spark: SparkSession, table: str, location: str) -> DataFrame:
+def ensure_table(spark: SparkSession, table: str, location: str, blocks: bool = False) -> DataFrame:
     """Create the table only if the catalog lacks it, then register partitions.
 
-    Idempotent: an existing table is never recreated.
+    Idempotent: an existing table is never recreated. ``blocks`` tells that its
+    days are parted further, as those of a table that a stream merges into.
     """
     if not spark.catalog.tableExists(table):
-        spark.sql(_DDL.format(table=table, location=location.replace("'", "\\'")))
+        _declare(spark, table, location, blocks)
     repair_partitions(spark, table)
     return table_scan(spark, table)
 

@@ -19,20 +19,17 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType | str) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy stage at least one input partition per core.
+PARSE_TASKS = "spark.chatlake.parseTasks"
+"""Session setting: deal rows to so many tasks before their JSON is parsed. Unset, they are parsed as read.
 
-    JSON parsing costs far more than reading. When a table arrives in fewer
-    splits than the cluster has cores (a few large files), rows are spread
-    round-robin first; a large table already has enough splits and is left
-    as it is, so no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # a remote session cannot inspect partitions; leave it to AQE
-        return df
-    return df.repartition(cores) if partitions < cores else df
+Parsing costs far more than reading, so it helps with a few small files that
+hold fewer row groups than there are cores. Large tables need no such shuffle.
+"""
+
+
+def spread(df: DataFrame) -> DataFrame:
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,12 +38,12 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Captured poll responses, spread for parsing."""
+    """Captured poll responses, dealt out as :data:`PARSE_TASKS` says."""
     return spread(read_declared(spark, table_path(tables_dir, "poll_responses"), RESPONSE_SCHEMA))
 
 
 def read_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw-zone files as a table, spread for parsing."""
+    """Raw-zone files as a table, dealt out as :data:`PARSE_TASKS` says."""
     return spread(read_declared(spark, table_path(tables_dir, "raw_files"), RAW_FILE_SCHEMA))
 
 

@@ -2,25 +2,34 @@
 
 The aggregates are small whatever the table size (one row per capture day;
 at most 24 * 7 * 53 + 1 rows per hour/weekday/week), so each micro-batch
-emits the complete result and ``foreachBatch`` rewrites a result table with
-it: replaying a batch after a restart rewrites the same rows. The running
-counts live in the checkpointed state store.
+emits the complete result, which becomes the newest version of a result table.
+Readers always find a whole version; replaying a batch after a restart rewrites
+the same one. The running counts live in the checkpointed state store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlake.operators.reports import TIME_PARTS, send_time_parts
+from chatlake.session import remove_dir
 
 TWO_MINUTES = {"processingTime": "2 minutes"}
+KEPT = 3
+"""Versions of a result that a running query leaves for slow readers."""
 
 
 def _start(agg: DataFrame, result_root: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    published: list[str] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_root)
+        folder = f"{result_root}/version={batch_id}"
+        batch.coalesce(1).write.mode("overwrite").parquet(folder)  # one file appears at once
+        published.append(folder)
+        if len(published) > KEPT:
+            remove_dir(batch.sparkSession, published.pop(0))
 
     return (
         agg.writeStream.outputMode("complete")
@@ -31,6 +40,12 @@ def _start(agg: DataFrame, result_root: str, checkpoint: str, trigger: dict | No
     )
 
 
+def latest_result(spark: SparkSession, result_root: str) -> DataFrame:
+    """The newest version of a result."""
+    versions = spark.read.parquet(result_root)
+    return versions.where(F.col("version") == versions.agg(F.max("version")).scalar()).drop("version")
+
+
 def messages_per_day_counts(messages: DataFrame) -> DataFrame:
     return messages.groupBy("context_date").agg(F.count(F.lit(1)).alias("message_amount"))
 

@@ -1,7 +1,7 @@
 """Streaming ETL: bring raw files into the message table as they land.
 
 Each micro-batch is parsed once. Its kept updates are merged into the
-day-partitioned table, which always holds the first capture of each update;
+message table, which always holds the first capture of each update;
 its rejected files and elements go to the quarantine. Both steps give the
 same result when a batch is replayed, so a stop and restart at any point
 neither loses nor repeats a row.
@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chatlake.plans.etl import kept_updates, rejects, stage_updates
+from chatlake.plans.etl import kept_updates, rejects, staged_updates
 from chatlake.streaming.dedup import merge_captures
 
 TWO_MINUTES = {"processingTime": "2 minutes"}
@@ -29,10 +29,10 @@ def start_etl_stream(raw_stream: DataFrame, table_root: str, quarantine_root: st
     """
 
     def land(batch: DataFrame, number: int) -> None:
-        staged = stage_updates(batch)
-        for rows, kind in zip(rejects(staged), ("files", "elements"), strict=True):
-            rows.write.mode("overwrite").parquet(f"{quarantine_root}/{kind}/batch={number}")
-        days = merge_captures(kept_updates(staged), table_root)
+        with staged_updates(batch) as staged:
+            for rows, kind in zip(rejects(staged), ("files", "elements"), strict=True):
+                rows.write.mode("overwrite").parquet(f"{quarantine_root}/{kind}/batch={number}")
+            days = merge_captures(kept_updates(staged), table_root)
         if after and days:
             after(days)
 

@@ -19,6 +19,6 @@ def start_pipeline(raw_stream: DataFrame, workspace: str, table: str, trigger: d
     spark = raw_stream.sparkSession
 
     def refresh(days: list) -> None:
-        run_report_suite(spark, ensure_table(spark, table, f"{workspace}/table"), f"{workspace}/results")
+        run_report_suite(spark, ensure_table(spark, table, f"{workspace}/table", blocks=True), f"{workspace}/results")
 
     return start_etl_stream(raw_stream, f"{workspace}/table", f"{workspace}/quarantine", f"{workspace}/checkpoint", trigger, refresh)

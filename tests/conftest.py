@@ -4,6 +4,7 @@ import tempfile
 import pytest
 
 from chatlake.session import build_session
+from chatlake.sources.tables import PARSE_TASKS
 
 
 def data_root() -> str:
@@ -19,7 +20,7 @@ def spark():
     session = build_session(
         "chatlake-tests",
         master="local[8]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", PARSE_TASKS: "8"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

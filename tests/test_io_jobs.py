@@ -203,7 +203,7 @@ def test_stream_counts_match_batch_across_restart(spark, workdir):
         q = aggregates.start_messages_per_day(message_stream(spark, f"{workdir}/landing/chunk*", 1),
                                               f"{workdir}/result", f"{workdir}/cp", DRAIN)
         q.awaitTermination()
-    assert_same_bag(spark_rows(spark.read.parquet(f"{workdir}/result")),
+    assert_same_bag(spark_rows(aggregates.latest_result(spark, f"{workdir}/result")),
                     spark_rows(reports.messages_per_day(msgs)))
 
 
