@@ -9,6 +9,7 @@ inside an exception phrase do not count.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from chatlake.llm import columns
 from chatlake.llm.language_id import held_out
+from chatlake.session import scratch_dir, written
 
 #: Each letter and the characters that are read as it: digits, signs, Cyrillic and Greek letters.
 LOOKALIKES = {
@@ -49,6 +51,8 @@ LOOKALIKES = {
 FOLD = str.maketrans({c: letter for letter, others in LOOKALIKES.items() for c in others} | {0xFF41 + i: chr(0x61 + i) for i in range(26)})
 """The look-alikes, and full-width letters."""
 WORD = regex.compile(r"\w+")
+PER_LABEL = 3000
+"""Toxic and clean texts that a lexicon is learned from, about."""
 
 
 def fold(text: str) -> str:
@@ -85,7 +89,14 @@ class Lexicon:
             start = last + 1 - length
             if start == 0 or not folded[start - 1].isalnum():
                 (excused if weight is None else found).append((start, last + 1, weight))
-        return [x for x in found if not any(a <= x[0] and x[1] <= b for a, b, _ in excused)] if excused else found
+        if not excused:
+            return found
+        begins, reach = [], []  # phrases in order, and how far they reach so far
+        for start, end, _ in sorted(excused, key=lambda x: x[0]):
+            begins.append(start)
+            reach.append(max(end, reach[-1] if reach else 0))
+        before = [bisect_right(begins, x[0]) for x in found]
+        return [x for x, k in zip(found, before, strict=True) if not k or reach[k - 1] < x[1]]
 
     def density(self, text: str | None) -> float:
         """Weight of a text's hits, the longest at each place, by the square root of its length in hundreds of characters."""
@@ -125,7 +136,7 @@ def surprise(share: Column | float) -> Column:
     return 2 * sum(F.when(F.col(k) > 0, F.col(k) * F.log(F.col(k) / (n * p))).otherwise(0.0) for k, p in (("toxic", share), ("clean", 1 - share)))
 
 
-def fit(docs: DataFrame, text: str = "text", label: str = "toxic", per_label: int = 3000, least: int = 5, certain: float = 20.0) -> Lexicon:
+def fit(docs: DataFrame, text: str = "text", label: str = "toxic", per_label: int = PER_LABEL, least: int = 5, certain: float = 20.0) -> Lexicon:
     """Learn a lexicon from about per_label toxic and per_label clean texts.
 
     An entry is a word beginning found in at least that number of toxic texts,
@@ -216,7 +227,9 @@ def score(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """The toxicity of every document, by a lexicon learned from labels of four fifths of them."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic").filter("toxic is not null")
-    lexicon = fit(docs.filter(~held_out("doc_id")).join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic").filter(~held_out("doc_id"))
+    with scratch_dir(spark, "toxicity") as folder:
+        # The sample is drawn from the labels alone, so only its few thousand texts are moved, once.
+        lexicon = fit(written(docs.join(F.broadcast(labelled_sample(labels, "toxic", PER_LABEL)), "doc_id"), folder))
     out = score(docs, lexicon)
     return out.select("doc_id", held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
