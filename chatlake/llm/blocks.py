@@ -22,7 +22,7 @@ RANGE_BYTES = 12 << 20
 """Text whose hashes share one range; its hashes meet in one task."""
 
 ASKED = "block long, part long, hashes binary"
-ANSWERED = "block long, part long, shared binary"
+ANSWERED = "block long, part long, shared binary, digest long"
 
 
 def deal(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
@@ -71,13 +71,19 @@ def shared_hashes(dealt: DataFrame, bits: int, hashes_of: Callable[..., np.ndarr
         every = np.sort(np.concatenate(asked))
         several = distinct(every[1:][every[1:] == every[:-1]])
         shared = [np.packbits(find(x, several)).tobytes() for x in asked]
-        return pa.table({"block": table.column("block"), "part": table.column("part"), "shared": pa.array(shared, pa.binary())})
+        digests = pa.array([digest(x) for x in asked], pa.int64())
+        return pa.table({"block": table.column("block"), "part": table.column("part"), "shared": pa.array(shared, pa.binary()), "digest": digests})
 
     by_block = dealt.groupBy("block")
     asked = by_block.applyInArrow(ask, ASKED) if known is None else by_block.cogroup(known.groupBy("block")).applyInArrow(ask_again, ASKED)
     return asked.groupBy("part").applyInArrow(answer, ANSWERED)
 
 
+def digest(hashes: np.ndarray) -> int:
+    """Tells which hashes an answer is for."""
+    return int((np.bitwise_xor.reduce(hashes) ^ np.uint64(len(hashes))).view(np.int64))
+
+
 def find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     """Whether each value is among the sorted ones."""
     if not len(among):
@@ -86,13 +92,20 @@ def find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 
 def repeated(hashes: np.ndarray, answers: pa.Table, bits: int) -> np.ndarray:
-    """Which of a block's hashes occur twice in it or in another block, by the answers to it."""
+    """Which of a block's hashes occur twice in it or in another block, by the answers to it.
+
+    Answers are one bit for each distinct hash in ascending order, so the rows
+    of the block may come in any order.
+    """
     values, at, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     several = counts > 1
-    told = dict(zip(answers.column("part").to_pylist(), answers.column("shared"), strict=True))
+    told = {k: x for k, *x in zip(answers.column("part").to_pylist(), answers.column("shared"), answers.column("digest").to_pylist(), strict=True)}
     lo = 0
     for k, part in ranges(values, bits):
-        flags = np.frombuffer(told[k].as_buffer(), np.uint8)
+        shared, asked = told[k]
+        if asked != digest(part):
+            raise ValueError("the block's texts have changed since its hashes were compared")
+        flags = np.frombuffer(shared.as_buffer(), np.uint8)
         several[lo : lo + len(part)] |= np.unpackbits(flags, count=len(part)).astype(bool)
         lo += len(part)
     return several[at]

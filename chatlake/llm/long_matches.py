@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm import blocks, rolling
-from chatlake.llm.components import stored
+from chatlake.session import new_run_dir, written
 
 GRAM = 64
 AT_ONCE = 1 << 21
@@ -25,7 +25,11 @@ ADDED = "kept binary, n_bytes long, n_removed long, n_spans long"
 
 
 def stretches(texts: rolling.Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: first byte, end of the last window, and hash of the anchor."""
+    """Runs of windows with one anchor: first byte, end of the last window, and hash of the anchor.
+
+    A run is one wherever it lies, also across the parts looked at together:
+    an anchor must not count twice because of where its text happens to stand.
+    """
     long = np.flatnonzero(np.diff(texts.offsets) >= length)
     starts = rolling.covered(len(texts.data), texts.offsets[long], np.diff(texts.offsets)[long] - length + 1)
     out, span = [], length - GRAM + 1
@@ -43,8 +47,13 @@ def stretches(texts: rolling.Texts, length: int) -> tuple[np.ndarray, np.ndarray
         first[1:] &= ~same
         last[:-1] &= ~same
         first, end = np.flatnonzero(first), np.flatnonzero(last) + length
-        out.append((first + lo, end + lo, rolling.mix(grams[place[first]])))
-    return tuple(np.concatenate(x) for x in zip(*out, strict=True)) if out else (*np.zeros((2, 0), np.int64), np.zeros(0, np.uint64))
+        out.append((first + lo, end + lo, rolling.mix(grams[place[first]]), place[first] + lo))
+    if not out:
+        return *np.zeros((2, 0), np.int64), np.zeros(0, np.uint64)
+    first, end, anchor, place = (np.concatenate(x) for x in zip(*out, strict=True))
+    apart = np.append(True, (place[1:] != place[:-1]) | (first[1:] != end[:-1] - length + 1))[: len(first)]
+    last = np.append(apart[1:], True)[: len(first)]
+    return first[apart], end[last], anchor[apart]
 
 
 def windows(texts: rolling.Texts, length: int, answers: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +76,8 @@ def remove_long_matches(docs: DataFrame, text: str = "text", length: int = 400)
     """
     dealt, bits = blocks.deal(docs, text)
     schema, unpack = blocks.restored(docs, text, ADDED)
-    anchors = stored(blocks.shared_hashes(dealt, bits, lambda table: stretches(rolling.Texts(table.column("text")), length)[2]), "anchors")
+    anchors = blocks.shared_hashes(dealt, bits, lambda table: stretches(rolling.Texts(table.column("text")), length)[2])
+    anchors = written(anchors, new_run_dir(docs.sparkSession, "anchors"))
     shared = blocks.shared_hashes(dealt, bits, lambda table, answers: windows(rolling.Texts(table.column("text")), length, answers, bits)[1], anchors)
     answered = anchors.withColumn("full", F.lit(False)).union(shared.withColumn("full", F.lit(True)))
 

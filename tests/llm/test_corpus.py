@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chatlake.llm import chat_format, cutting_stock, decontamination, language_id, long_matches, near_duplicates, nearest, packing, rolling, substring_dedup, toxicity, url_lists
+from chatlake.llm import blocks, chat_format, cutting_stock, decontamination, language_id, long_matches, near_duplicates, nearest, packing, rolling, substring_dedup, toxicity, url_lists
 from chatlake.llm.tokens import encoder
 
 SCHEMA = "doc_id long, text string, n_words string"
@@ -65,12 +65,32 @@ def test_windows_around_a_common_passage_are_spread():
     passage = letters(150)
     texts = rolling.Texts(pa.array([letters(100) + passage for _ in range(200)]))
     anchors = long_matches.stretches(texts, 100)[2]
-    answers = pa.table({"part": pa.array([0]), "shared": pa.array([np.packbits(np.zeros(len(np.unique(anchors)), bool)).tobytes()])})
+    answers = pa.table({"part": pa.array([0]), "shared": pa.array([np.packbits(np.zeros(len(np.unique(anchors)), bool)).tobytes()]), "digest": pa.array([blocks.digest(np.unique(anchors))])})
     starts, hashes = long_matches.windows(texts, 100, answers, 0)
     assert len(starts) > 200 * 51
     assert np.bincount((np.unique(hashes) >> np.uint64(60)).astype(int), minlength=16).max() < len(np.unique(hashes)) / 8
 
 
+def test_runs_of_windows_do_not_depend_on_where_texts_stand(monkeypatch):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefgh", k=rng.randint(0, 900))) for _ in range(40)]
+    found = []
+    for at_once in (97, 500, 1 << 21):
+        monkeypatch.setattr(long_matches, "AT_ONCE", at_once)
+        rng.shuffle(texts)
+        first, end, anchor = long_matches.stretches(rolling.Texts(pa.array(texts)), 100)
+        found.append(sorted(zip((end - first).tolist(), anchor.tolist(), strict=True)))
+    assert found[0] == found[1] == found[2]
+
+
+def test_answers_to_other_hashes_are_refused():
+    hashes = np.array([1, 2, 2, 9], np.uint64)
+    answers = pa.table({"part": [0], "shared": pa.array([np.packbits([0, 0, 1]).tobytes()], pa.binary()), "digest": [blocks.digest(np.unique(hashes))]})
+    assert blocks.repeated(hashes[::-1], answers, 0).tolist() == [True, True, True, False]
+    with pytest.raises(ValueError):
+        blocks.repeated(hashes + np.uint64(1), answers, 0)
+
+
 def test_benchmark_windows_are_cut(spark):
     bench = spark.createDataFrame([(7, "One two THREE four five"), (8, "solo"), (9, None), (None, "nine ten")], "item_id long, text string")
     windows = decontamination.read_windows(bench, length=3)
