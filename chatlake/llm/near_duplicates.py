@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlake.llm import columns, rolling
-from chatlake.llm.components import components, stored
+from chatlake.llm.components import components
 from chatlake.llm.decontamination import hashed_words
+from chatlake.session import new_run_dir, scratch_dir, written
 
 BANDS, ROWS = 24, 5
 """At similarity 0.8, one pair in ten thousand shares no band."""
@@ -150,9 +151,12 @@ def rare_pairs(texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
     ordered = elements.join(common, "element").withColumn("before", F.sum("n").over(order) - F.col("n")).withColumn("size", F.sum("n").over(Window.partitionBy("bag")))
     first = ordered.filter((F.col("texts") > 1) & (F.col("before") <= F.col("size") * (1 - similarity) + 1e-6)).select("element", "bag", "label", "size", (F.col("size") - F.col("before")).alias("rest"))
     one, other = (first.select("element", *(F.col(c).alias(f"{c}_{side}") for c in ("bag", "label", "size", "rest"))) for side in "ab")
+    # Groups that meet at a shingle are paired first, so no two texts of one group ever are.
+    groups = first.select("element", "label").distinct()
+    meet = groups.select("element", F.col("label").alias("label_a")).join(groups.select("element", F.col("label").alias("label_b")), "element").filter("label_a < label_b")
     needed = similarity / (1 + similarity) * (F.col("size_a") + F.col("size_b")) - 1e-6
-    near = (F.col("bag_a") < F.col("bag_b")) & (F.col("label_a") != F.col("label_b")) & (F.least("rest_a", "rest_b") >= needed)
-    return one.join(other, "element").filter(near).select(F.col("bag_a").alias("a"), F.col("bag_b").alias("b")).distinct()
+    met = meet.join(one, ["element", "label_a"]).join(other, ["element", "label_b"]).filter(F.least("rest_a", "rest_b") >= needed)
+    return met.select(F.col("bag_a").alias("a"), F.col("bag_b").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -163,32 +167,37 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     their smallest key. Equal texts always share a group, as do null and empty
     ones. First every text is compared with the busiest text of each band it
     is in. Then the texts of bands that still hold several groups are searched
-    for every link between groups by their rare shingles.
+    for every link between groups by their rare shingles. Only the result
+    stays in the session's shared folder.
     """
-    rows = stored(sketch(docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")), "text", shingle), "sketches")
-    banded = rows.select("bag", "bands").dropDuplicates(["bag"]).select("bag", F.explode("bands").alias("band"))
-    shared = banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band")
-    shared = stored(shared.join(shared.groupBy("bag").agg(F.sum("n").alias("met")), "bag"), "bands")
-    firsts = rows.groupBy("bag").agg(F.min("key").alias("first")).join(shared, "bag", "left_semi").withColumnRenamed("bag", "own")
-    kept = rows.join(firsts, (F.col("bag") == F.col("own")) & F.col("key").eqNullSafe(F.col("first")))
-    texts = stored(kept.select("bag", "text").dropDuplicates(["bag"]), "texts")
-    centre = shared.groupBy("band").agg(F.max_by("bag", F.struct("met", "bag")).alias("a"))
-    stars = shared.join(centre, "band").filter("bag <> a").select("a", F.col("bag").alias("b")).distinct()
-    links = stored(verified(stars, texts, shingle, similarity), "links")
-
-    def with_label(frame: DataFrame, labels: DataFrame) -> DataFrame:
-        return frame.join(labels, "bag", "left").withColumn("label", F.coalesce("label", "bag"))
-
-    labels = components(links)
-    member = with_label(shared.select("band", "bag"), labels)
-    mixed = member.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high").select("band")
-    open_texts = stored(member.join(mixed, "band").select("bag", "label").distinct().join(texts, "bag"), "open")
-    more = stored(verified(rare_pairs(open_texts, shingle, similarity), texts, shingle, similarity), "links")
-    if not more.isEmpty():
-        labels = components(links.union(more))
-    grouped = with_label(rows.select("key", "bag"), labels)
-    groups = grouped.groupBy("label").agg(F.min("key").alias("group"), F.count("*").alias("group_size"))
-    return grouped.join(groups, "label").select(F.col("key").alias(key), "group", "group_size")
+    spark = docs.sparkSession
+    with scratch_dir(spark, "near_duplicates") as folder:
+        keep = lambda frame, name: written(frame, f"{folder}/{name}")
+        rows = keep(sketch(docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")), "text", shingle), "sketches")
+        banded = rows.select("bag", "bands").dropDuplicates(["bag"]).select("bag", F.explode("bands").alias("band"))
+        shared = banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band")
+        shared = keep(shared.join(shared.groupBy("bag").agg(F.sum("n").alias("met")), "bag"), "bands")
+        firsts = rows.groupBy("bag").agg(F.min("key").alias("first")).join(shared, "bag", "left_semi").withColumnRenamed("bag", "own")
+        kept = rows.join(firsts, (F.col("bag") == F.col("own")) & F.col("key").eqNullSafe(F.col("first")))
+        texts = keep(kept.select("bag", "text").dropDuplicates(["bag"]), "texts")
+        centre = shared.groupBy("band").agg(F.max_by("bag", F.struct("met", "bag")).alias("a"))
+        stars = shared.join(centre, "band").filter("bag <> a").select("a", F.col("bag").alias("b")).distinct()
+        links = keep(verified(stars, texts, shingle, similarity), "near")
+
+        def with_label(frame: DataFrame, labels: DataFrame) -> DataFrame:
+            return frame.join(labels, "bag", "left").withColumn("label", F.coalesce("label", "bag"))
+
+        labels = components(links, f"{folder}/first")
+        member = with_label(shared.select("band", "bag"), labels)
+        mixed = member.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high").select("band")
+        open_texts = keep(member.join(mixed, "band").select("bag", "label").distinct().join(texts, "bag"), "open")
+        more = keep(verified(rare_pairs(open_texts, shingle, similarity), texts, shingle, similarity), "further")
+        if not more.isEmpty():
+            labels = components(links.union(more), f"{folder}/second")
+        grouped = with_label(rows.select("key", "bag"), labels)
+        groups = grouped.groupBy("label").agg(F.min("key").alias("group"), F.count("*").alias("group_size"))
+        found = grouped.join(groups, "label").select(F.col("key").alias(key), "group", "group_size")
+        return written(found, new_run_dir(spark, "groups"))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

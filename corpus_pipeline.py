@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm import decontamination, language_id, near_duplicates, packing, substring_dedup
-from chatlake.llm.components import stored
 from chatlake.session import new_run_dir
 
 
-def with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
+def apart(docs: DataFrame) -> DataFrame:
+    """The texts, and all other columns as one, so that no column an operator adds can replace them."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document"), "text")
+
+
+def together(out: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The named columns again, some of them changed."""
+    return out.select(*((changed[c] if c in changed else F.col("text") if c == "text" else F.col("document").getField(c)).alias(c) for c in columns))
+
+
+def with_text(out: DataFrame, columns: list[str]) -> DataFrame:
     """The named columns of the rows that have text left, with n_chars counted anew."""
-    return docs.filter(F.length(F.trim("text")) > 0).withColumn("n_chars", F.length("text").cast("long")).select(columns)
+    return together(out.filter(F.length(F.trim("text")) > 0), columns, n_chars=F.length("text").cast("long"))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,31 +32,35 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     The predicted language replaces a missing one; a given one stays. If no
     document has one to learn from, those with a letter stay as unknown.
     """
-    found = language_id.identify(docs, language_id.fit(docs))
-    return found.filter((F.col("lang_pred") != language_id.UNKNOWN) | F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language_id.identify(apart(docs), language_id.fit(docs.select("text", "lang")))
+    known = found.filter((F.col("lang_pred") != language_id.UNKNOWN) | F.col("text").rlike(r"\p{L}"))
+    return together(known, docs.columns, lang=F.coalesce("document.lang", "lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies; one without an id only if none has one.
 
-    Ids may be missing or repeated, so each row gets a number of its own, which
-    is stored because it could change if the rows were read again.
+    Ids may be missing or repeated, so a row is known by its id and a digest of
+    all its columns. Rows equal in all of them are copies, of which one stays.
     """
-    number = F.struct(F.col("doc_id").isNull(), "doc_id", F.monotonically_increasing_id().alias("row"))
-    rows = stored(docs.withColumn("number", number), "numbered")
-    firsts = near_duplicates.group_near_duplicates(rows, "number").select(F.col("group.row").alias("first")).distinct()
-    return rows.join(firsts, F.col("number.row") == F.col("first"), "left_semi").select(docs.columns)
+    rows = apart(docs)
+    digests = (F.xxhash64(F.lit(k), "document", "text") for k in (1, 2))
+    number = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", *digests)
+    rows = rows.withColumn("number", number)
+    groups = near_duplicates.group_near_duplicates(rows.select("number", "text"), "number")
+    firsts = groups.filter(F.col("number") == F.col("group")).select("number").distinct()
+    return together(rows.join(firsts, "number", "left_semi").dropDuplicates(["number"]), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that several documents share; a document made of nothing else goes."""
-    return with_text(substring_dedup.remove_repeated_passages(docs), docs.columns)
+    return with_text(substring_dedup.remove_repeated_passages(apart(docs)), docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages; a document made of nothing else goes."""
     windows = decontamination.read_windows(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return with_text(decontamination.remove_benchmark_passages(docs, windows), docs.columns)
+    return with_text(decontamination.remove_benchmark_passages(apart(docs), windows), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
