@@ -29,15 +29,18 @@ from tokenizers import Tokenizer
 
 from chatlake.llm import columns, rolling
 from chatlake.llm.tokens import byte_letters
-from chatlake.session import new_run_dir
+from chatlake.session import new_run_dir, scratch_dir, written
 
 #: How byte-level vocabularies split text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Letters and digits of scripts that may have grown since the tokenizer's library was built.
 RECENT = regex.compile(r"(?=[\p{L}\p{N}])[^\u0000-՗א-תؠ-ەก-๛Ḁ-῿ぁ-ヿ一-龥가-힣]")
 BREAK = regex.compile(r"(?<=\S)\s")
+BLANKS = regex.compile(r"(\s{2,})")
 AT_ONCE = 1 << 20
 """Characters split, and words looked up, at once; bounds the memory of a very long text."""
+REMEMBERED = 400_000
+"""Words outside the lexicon whose ids a worker remembers before it starts afresh."""
 LONGEST = 32
 """Bytes of a word in the lexicon, at most."""
 
@@ -48,6 +51,7 @@ class Codec:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = byte_letters()
+        self.merged: dict[str, list[int]] = {}
         with open(path, encoding="utf-8") as file:
             told = json.load(file)
         added = told["added_tokens"]
@@ -56,25 +60,52 @@ class Codec:
         self.added = {x["content"]: x["id"] for x in added}
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
 
-    def words(self, text: str) -> Iterator[list[str]]:
-        """The text's words in order, some at a time. An added token in the text is a word of its own."""
+    def chunks(self, text: str) -> Iterator[list[str]]:
+        """The text cut where words certainly begin, some pieces at a time.
+
+        A word never goes on from a character to white space, and of several
+        blanks only the last may belong to the next word. An added token in the
+        text is a piece of its own.
+        """
         for i, part in enumerate(self.split.split(text) if self.split else [text]):
             if i % 2:
                 yield [part]
                 continue
             lo = 0
-            while lo < len(part):  # a word never begins between a character and the white space after it
+            while lo < len(part):
                 end = BREAK.search(part, lo + AT_ONCE)
                 hi = end.start() if end else len(part)
-                some = part[lo:hi]
-                yield [some[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(some)] if RECENT.search(some) else WORD.findall(some)
+                some, carried = BLANKS.split(part[lo:hi]), ""
+                for k in range(0, len(some), 2):
+                    yield [x for x in (carried + some[k]).replace(" ", "\0 ").split("\0") if x] if "\0" not in some[k] else [carried + some[k]]
+                    if k + 1 < len(some):
+                        last = k + 3 == len(some) and not some[k + 2]
+                        yield [some[k + 1] if last else some[k + 1][:-1]]
+                        carried = "" if last else some[k + 1][-1]
                 lo = hi
 
+    def words(self, chunk: str) -> list[str]:
+        """The words of one such piece."""
+        recent = not chunk.isascii() and RECENT.search(chunk)
+        if not recent and (chunk[1:] if chunk[0] == " " else chunk).isalpha() or chunk in self.added:
+            return [chunk]
+        if recent:
+            return [chunk[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)]
+        return WORD.findall(chunk)
+
     def merge(self, word: str) -> list[int]:
         """The ids of one word by the vocabulary's merges."""
-        if word in self.added:
-            return [self.added[word]]
-        return [x.id for x in self.tokenizer.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))]
+        ids = self.merged.get(word)
+        if ids is None:
+            if len(self.merged) > REMEMBERED:
+                self.merged.clear()
+            if word in self.added:
+                ids = [self.added[word]]
+            else:
+                shown = word.translate(self.letters) if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
+                ids = [x.id for x in self.tokenizer.model.tokenize(shown)]
+            self.merged[word] = ids
+        return ids
 
     @cached_property
     def tokens(self) -> tuple[np.ndarray, np.ndarray]:
@@ -168,43 +199,60 @@ def lexicon(name: str) -> Lexicon:
     return Lexicon(np.memmap(SparkFiles.get(name), np.int64, "r"))
 
 
-def look_up(words: list[str], coder: Codec, known: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the words, one after another, and where those of each word end."""
-    coded = pa.array(words, pa.large_string()).dictionary_encode()
-    texts = rolling.Texts(coded.dictionary)
+def spread_out(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs values[begin:begin + size] one after another, and where each ends."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], ends
+
+
+def look_up(chunks: list[str], coder: Codec, known: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the pieces of text, one after another, and where those of each piece end."""
+    coded = pa.array(chunks, pa.large_string()).dictionary_encode()
+    parts = [coder.words(x) for x in coded.dictionary.to_pylist()]
+    words = pa.array([w for x in parts for w in x], pa.large_string())
+    texts = rolling.Texts(words)
     place = known.find(texts.data, texts.offsets)
     unseen = np.flatnonzero(place < 0)
-    merged = [coder.merge(w) for w in coded.dictionary.take(pa.array(unseen)).to_pylist()]
+    merged = [coder.merge(w) for w in words.take(pa.array(unseen)).to_pylist()]
     ids = np.concatenate([known.ids, np.array([i for x in merged for i in x], np.int64)])
     begins, sizes = known.at[place], np.where(place < 0, 0, known.at[np.minimum(place + 1, len(known.at) - 1)] - known.at[place])
     sizes[unseen] = [len(x) for x in merged]
     begins[unseen] = len(known.ids) + np.cumsum(sizes[unseen]) - sizes[unseen]
+    ids, ends = spread_out(ids.astype("<u4"), begins, sizes)
+    ends = np.append(0, np.append(0, ends)[np.cumsum([len(x) for x in parts], dtype=np.int64)])
     which = coded.indices.to_numpy()
-    counts = sizes[which]
-    ends = np.cumsum(counts)
-    return ids[np.repeat(begins[which] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)].astype("<u4"), ends
+    return spread_out(ids, ends[which], np.diff(ends)[which])
 
 
 def frequent_words(docs: DataFrame, text: str, tokenizer: str, n: int) -> list[str]:
-    """The n words that occur most in all texts."""
+    """At most n words that occur most in all texts; of several that occur equally often all or none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, found = codec(tokenizer), Counter()
         for batch in batches:
             for row in batch.column(0).to_pylist():
-                for words in coder.words(row or ""):
-                    found.update(words)
+                for chunks in coder.chunks(row or ""):
+                    found.update(chunks)
                     if len(found) > AT_ONCE:
-                        yield rows(found)
+                        yield rows(coder, found)
                         found.clear()
-        yield rows(found)
-
-    def rows(found: Counter) -> pa.RecordBatch:
-        short = {w: k for w, k in found.items() if len(w) <= LONGEST}
+        yield rows(coder, found)
+
+    def rows(coder: Codec, found: Counter) -> pa.RecordBatch:
+        short: Counter = Counter()
+        for chunk, k in found.items():
+            for word in coder.words(chunk):
+                if len(word) <= LONGEST:
+                    short[word] += k
         return pa.RecordBatch.from_arrays([pa.array(list(short), pa.string()), pa.array(list(short.values()), pa.int64())], ["word", "n"])
 
     counted = docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(n).collect() if len(r.word.encode()) <= LONGEST]
+    with scratch_dir(docs.sparkSession, "words") as folder:
+        counted = written(counted.where((F.col("n") > 1) & (F.octet_length("word") <= LONGEST)), folder)
+        step = F.floor(F.log2("n") * 16)  # a few hundred steps for counts of any size
+        steps = sorted(map(tuple, counted.groupBy(step).count().collect()), reverse=True)
+        enough = [k for (k, _), total in zip(steps, np.cumsum([x for _, x in steps]), strict=True) if total <= n]
+        return [r.word for r in counted.where(step >= enough[-1]).select("word").collect()] if enough else []
 
 
 def publish_lexicon(spark: SparkSession, words: list[str], tokenizer: str) -> str:
@@ -250,7 +298,7 @@ def encode(docs: DataFrame, text: str = "text", tokenizer: str | None = None, wo
             owners.clear()
 
         for row, content in enumerate(column.to_pylist()):
-            for some in coder.words(content or ""):
+            for some in coder.chunks(content or ""):
                 waiting.extend(some)
                 owners.append((row, len(some)))
                 if len(waiting) > AT_ONCE // 4:
