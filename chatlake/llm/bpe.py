@@ -39,8 +39,8 @@ BREAK = regex.compile(r"(?<=\S)\s")
 BLANKS = regex.compile(r"(\s{2,})")
 AT_ONCE = 1 << 20
 """Characters split, and words looked up, at once; bounds the memory of a very long text."""
-REMEMBERED = 400_000
-"""Words outside the lexicon whose ids a worker remembers before it starts afresh."""
+TOGETHER = 10_000
+"""Words outside the lexicon that are merged in one call."""
 LONGEST = 32
 """Bytes of a word in the lexicon, at most."""
 
@@ -51,7 +51,6 @@ class Codec:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = byte_letters()
-        self.merged: dict[str, list[int]] = {}
         with open(path, encoding="utf-8") as file:
             told = json.load(file)
         added = told["added_tokens"]
@@ -93,19 +92,37 @@ class Codec:
             return [chunk[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)]
         return WORD.findall(chunk)
 
-    def merge(self, word: str) -> list[int]:
-        """The ids of one word by the vocabulary's merges."""
-        ids = self.merged.get(word)
-        if ids is None:
-            if len(self.merged) > REMEMBERED:
-                self.merged.clear()
-            if word in self.added:
-                ids = [self.added[word]]
-            else:
-                shown = word.translate(self.letters) if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
-                ids = [x.id for x in self.tokenizer.model.tokenize(shown)]
-            self.merged[word] = ids
-        return ids
+    def merge(self, word: str) -> bytes:
+        """The little-endian 32-bit ids of one word by the vocabulary's merges."""
+        if word in self.added:
+            return np.array([self.added[word]], "<u4").tobytes()
+        shown = word.translate(self.letters) if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
+        return np.array([x.id for x in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
+
+    def merge_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many words, one after another, and how many each has.
+
+        Words that begin with a blank and end without one are merged together:
+        written one behind the other, they are split again as they are.
+        """
+        sizes = np.zeros(len(words), np.int64)
+        joined = [i for i, w in enumerate(words) if w[0] == " " and not w[-1].isspace()]
+        found = [np.zeros(0, "<u4")]
+        for lo in range(0, len(joined), TOGETHER):
+            some = joined[lo : lo + TOGETHER]
+            coded = self.tokenizer.encode("".join([words[i] for i in some]), add_special_tokens=False)
+            counts = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(some))
+            if len(counts) != len(some):
+                raise ValueError("words that were written together are split in another way")
+            sizes[some] = counts
+            found.append(np.array(coded.ids, "<u4"))
+        alone = np.flatnonzero(sizes == 0)
+        merged = [self.merge(words[i]) for i in alone]
+        sizes[alone] = [len(x) // 4 for x in merged]
+        order = np.append(np.array(joined, np.int64), alone)
+        begins = np.empty(len(words), np.int64)
+        begins[order] = np.cumsum(sizes[order]) - sizes[order]
+        return spread_out(np.concatenate([*found, np.frombuffer(b"".join(merged), "<u4")]), begins, sizes)[0], sizes
 
     @cached_property
     def tokens(self) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +136,7 @@ class Codec:
 BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 
 
-def compile_lexicon(entries: dict[bytes, list[int]]) -> np.ndarray:
+def compile_lexicon(entries: dict[bytes, bytes]) -> np.ndarray:
     """The entries as a minimal transducer in one array of numbers.
 
     States with the same words ahead are one. An edge's output is the number
@@ -152,8 +169,8 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> np.ndarray:
     start = state(0, len(words), 0) if words else 0
     final = np.array([shape[0] for shape in states] or [False], np.int64)
     table = np.array(sorted(edges), np.int64).reshape(-1, 3)
-    at = np.concatenate([[0], np.cumsum([len(entries[w]) for w in words])])
-    ids = [i for w in words for i in entries[w]]
+    at = np.concatenate([[0], np.cumsum([len(entries[w]) // 4 for w in words])])
+    ids = np.frombuffer(b"".join(entries[w] for w in words), "<u4")
     return np.concatenate([[start, len(table), len(final), len(at)], table.T.ravel(), final, at, ids]).astype(np.int64)
 
 
@@ -208,18 +225,27 @@ def spread_out(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tup
 def look_up(chunks: list[str], coder: Codec, known: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the pieces of text, one after another, and where those of each piece end."""
     coded = pa.array(chunks, pa.large_string()).dictionary_encode()
-    parts = [coder.words(x) for x in coded.dictionary.to_pylist()]
-    words = pa.array([w for x in parts for w in x], pa.large_string())
+    found: list[str] = []
+    counts = np.zeros(len(coded.dictionary), np.int64)
+    for i, chunk in enumerate(coded.dictionary.to_pylist()):
+        if chunk[1:].isalpha() and chunk[0] == " " and chunk.isascii():  # most are one plain word
+            found.append(chunk)
+            counts[i] = 1
+            continue
+        before = len(found)
+        found += coder.words(chunk)
+        counts[i] = len(found) - before
+    words = pa.array(found, pa.large_string())
     texts = rolling.Texts(words)
     place = known.find(texts.data, texts.offsets)
     unseen = np.flatnonzero(place < 0)
-    merged = [coder.merge(w) for w in words.take(pa.array(unseen)).to_pylist()]
-    ids = np.concatenate([known.ids, np.array([i for x in merged for i in x], np.int64)])
+    merged, lengths = coder.merge_all(words.take(pa.array(unseen)).to_pylist())
+    ids = np.concatenate([known.ids.astype("<u4"), merged])
     begins, sizes = known.at[place], np.where(place < 0, 0, known.at[np.minimum(place + 1, len(known.at) - 1)] - known.at[place])
-    sizes[unseen] = [len(x) for x in merged]
-    begins[unseen] = len(known.ids) + np.cumsum(sizes[unseen]) - sizes[unseen]
-    ids, ends = spread_out(ids.astype("<u4"), begins, sizes)
-    ends = np.append(0, np.append(0, ends)[np.cumsum([len(x) for x in parts], dtype=np.int64)])
+    sizes[unseen] = lengths
+    begins[unseen] = len(known.ids) + np.cumsum(lengths) - lengths
+    ids, ends = spread_out(ids, begins, sizes)
+    ends = np.append(0, np.append(0, ends)[np.cumsum(counts)])
     which = coded.indices.to_numpy()
     return spread_out(ids, ends[which], np.diff(ends)[which])
 
@@ -233,7 +259,7 @@ def frequent_words(docs: DataFrame, text: str, tokenizer: str, n: int) -> list[s
             for row in batch.column(0).to_pylist():
                 for chunks in coder.chunks(row or ""):
                     found.update(chunks)
-                    if len(found) > AT_ONCE:
+                    if len(found) > AT_ONCE // 2:
                         yield rows(coder, found)
                         found.clear()
         yield rows(coder, found)

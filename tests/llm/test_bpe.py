@@ -28,13 +28,13 @@ def test_ids_and_texts_are_the_tokenizers(spark, words):
 
 
 def test_the_transducer_shares_endings_and_keeps_outputs():
-    entries = {w.encode(): [i, i + 1][: i % 3] for i, w in enumerate("walking talking talked walked walk talk king ed é".split())}
+    entries = {w.encode(): np.array([i, i + 1][: i % 3], "<u4").tobytes() for i, w in enumerate("walking talking talked walked walk talk king ed é".split())}
     known = bpe.Lexicon(bpe.compile_lexicon(entries))
     assert len(known.final) < 16
     asked = [*entries, b"", b"walks", b"wal", b"x" * 99]
     at = np.concatenate([[0], np.cumsum([len(w) for w in asked])])
     place = known.find(np.frombuffer(b"".join(asked), np.uint8), at)
-    assert [known.ids[known.at[p] : known.at[p + 1]].tolist() for p in place[: len(entries)]] == list(entries.values())
+    assert [known.ids[known.at[p] : known.at[p + 1]].tolist() for p in place[: len(entries)]] == [np.frombuffer(x, "<u4").tolist() for x in entries.values()]
     assert (place[len(entries) :] == -1).all()
 
 
