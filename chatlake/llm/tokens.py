@@ -29,7 +29,7 @@ KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0xC0), 0xC3]] = LETT
 """What each UTF-8 byte belongs to; 0xC3 leads the accented letters of Latin-1."""
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
-CACHED = 1_000_000
+CACHED = 250_000
 """Pieces a worker process remembers before it starts afresh."""
 
 
