@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from chatlake.llm import rolling
 
 
-def add(docs: DataFrame, text: str, added: str, compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
-    """docs with the columns that compute returns for each run of texts.
+def add(docs: DataFrame, text: str, added: str, compute: Callable[[pa.Array], list[pa.Array]], limit: int = 1 << 22) -> DataFrame:
+    """docs with the columns that compute returns for each run of texts, of at most so many bytes.
 
     ``added`` is their schema as DDL. A column of docs with one of these names
     gives way, so an operator replaces the text by adding it anew.
@@ -22,7 +22,7 @@ def add(docs: DataFrame, text: str, added: str, compute: Callable[[pa.Array], li
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in rolling.by_size(batch, text):
+            for part in rolling.by_size(batch, text, limit):
                 yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *compute(part.column(text))], [*(f.name for f in kept), *new.names])
 
     return docs.mapInArrow(run, T.StructType([*kept, *new]))

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from chatlake.llm import columns, rolling
 
+AT_ONCE = 1 << 20
+"""Bytes of text whose n-grams are held at once."""
 BITS = 14
 """N-grams are hashed to 2**BITS features."""
 SCALE = 20.0
@@ -76,7 +78,7 @@ def document_frequencies(docs: DataFrame, text: str) -> tuple[int, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(1 << BITS, np.int64), 0
         for batch in batches:
-            for part in rolling.by_size(batch, text, 1 << 21):
+            for part in rolling.by_size(batch, text, AT_ONCE):
                 offsets, grams, _ = features(part.column(text))
                 for lo in range(0, part.num_rows, 1000):
                     at = offsets[lo : lo + 1001]
@@ -184,7 +186,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         best = np.where(known, chance.argmax(axis=1), len(m.labels))
         return [column, pa.array(np.array([*m.labels, UNKNOWN], object)[best], pa.string()), pa.array(np.where(known, chance.max(axis=1), 0.0))]
 
-    return columns.add(docs, text, f"{text} string, lang_pred string, score double", compute)
+    return columns.add(docs, text, f"{text} string, lang_pred string, score double", compute, AT_ONCE)
 
 
 def held_out(key: str) -> Column:
