@@ -14,12 +14,12 @@ import json
 import os
 import uuid
 from bisect import bisect_right
-from collections import Counter
 from collections.abc import Iterator
 from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -31,20 +31,54 @@ from chatlake.llm import columns, rolling
 from chatlake.llm.tokens import byte_letters
 from chatlake.session import new_run_dir, scratch_dir, written
 
-#: How byte-level vocabularies split text into words.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Letters and digits of scripts that may have grown since the tokenizer's library was built.
-RECENT = regex.compile(r"(?=[\p{L}\p{N}])[^\u0000-՗א-תؠ-ەก-๛Ḁ-῿ぁ-ヿ一-龥가-힣]")
+RECENT = r"(?=[\p{L}\p{N}])[^\u0000-՗א-תؠ-ەก-๛Ḁ-῿ぁ-ヿ一-龥가-힣]"
 BREAK = regex.compile(r"(?<=\S)\s")
-BLANKS = regex.compile(r"(\s{2,})")
-AT_ONCE = 1 << 20
+AT_ONCE = 1 << 22
 """Characters split, and words looked up, at once; bounds the memory of a very long text."""
+BLANK, WHITE, LETTER, DIGIT, SIGN, NEW, EDGE = range(7)
+"""What a character counts as: a space, other white space, ..., one of a grown script, or none, beyond an end of the text."""
 TOGETHER = 10_000
 """Words outside the lexicon that are merged in one call."""
 LONGEST = 32
 """Bytes of a word in the lexicon, at most."""
 
 
+@cache
+def kinds() -> np.ndarray:
+    """The kind of every code point."""
+    every, out = "".join(map(chr, range(0x110000))), np.full(0x110000, SIGN, np.uint8)
+    for kind, pattern in ((WHITE, r"\s+"), (LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (NEW, f"(?:{RECENT})+")):
+        for found in regex.finditer(pattern, every):
+            out[found.start() : found.end()] = kind
+    out[ord(" ")] = BLANK
+    return out
+
+
+def word_begins(chars: np.ndarray, kind: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Which characters begin a word, in texts that begin at the heads.
+
+    Letters, digits and signs form words of their own, with one space before
+    them. The other white space ahead of a word is one, and so is a last line
+    break or the like. An apostrophe that begins a word takes the letters of a
+    short form (s, t, m, d, re, ve, ll) and no more.
+    """
+    before, after = np.empty_like(kind), np.empty_like(kind)
+    before[1:], after[:-1] = kind[:-1], kind[1:]
+    before[heads], after[heads - 1] = EDGE, EDGE
+    white = kind <= WHITE
+    begins = np.where(white, (before > WHITE) | (after > WHITE) & (after != EDGE), (kind != before) & (before != BLANK))
+    quotes = np.flatnonzero((chars == ord("'")) & (before != SIGN) & (before != BLANK) & (after == LETTER))
+    first, far = chars[quotes + 1], after[quotes + 1] != EDGE
+    second = np.where(far, chars[np.minimum(quotes + 2, len(chars) - 1)], 0)
+    short = np.isin(first, [ord(c) for c in "stmd"])
+    long = np.logical_or.reduce([(first == ord(a)) & (second == ord(b)) for a, b in ("re", "ve", "ll")])
+    begins[quotes[short | long] + 1] = False
+    ends = np.append(quotes[short] + 2, quotes[long] + 3)
+    begins[ends[ends < len(begins)]] = True
+    return begins
+
+
 class Codec:
     """Splitting, merging and decoding by a byte-level tokenizer file."""
 
@@ -59,38 +93,48 @@ class Codec:
         self.added = {x["content"]: x["id"] for x in added}
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
 
-    def chunks(self, text: str) -> Iterator[list[str]]:
-        """The text cut where words certainly begin, some pieces at a time.
+    def parts(self, texts: list[str | None]) -> Iterator[tuple[list[str], list[int]]]:
+        """The texts in parts that begin where words certainly do, some at a time, and the row of each.
 
-        A word never goes on from a character to white space, and of several
-        blanks only the last may belong to the next word. An added token in the
-        text is a piece of its own.
+        A word never goes on from a character to white space. An added token in
+        a text is a part of its own.
         """
-        for i, part in enumerate(self.split.split(text) if self.split else [text]):
-            if i % 2:
-                yield [part]
-                continue
-            lo = 0
-            while lo < len(part):
-                end = BREAK.search(part, lo + AT_ONCE)
-                hi = end.start() if end else len(part)
-                some, carried = BLANKS.split(part[lo:hi]), ""
-                for k in range(0, len(some), 2):
-                    yield [x for x in (carried + some[k]).replace(" ", "\0 ").split("\0") if x] if "\0" not in some[k] else [carried + some[k]]
-                    if k + 1 < len(some):
-                        last = k + 3 == len(some) and not some[k + 2]
-                        yield [some[k + 1] if last else some[k + 1][:-1]]
-                        carried = "" if last else some[k + 1][-1]
-                lo = hi
-
-    def words(self, chunk: str) -> list[str]:
-        """The words of one such piece."""
-        recent = not chunk.isascii() and RECENT.search(chunk)
-        if not recent and (chunk[1:] if chunk[0] == " " else chunk).isalpha() or chunk in self.added:
-            return [chunk]
-        if recent:
-            return [chunk[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)]
-        return WORD.findall(chunk)
+        found, rows, size = [], [], 0
+        for row, text in enumerate(texts):
+            for i, part in enumerate(self.split.split(text or "") if self.split else [text or ""]):
+                lo = 0
+                while lo < len(part):
+                    end = None if i % 2 else BREAK.search(part, lo + AT_ONCE)
+                    hi = end.start() if end else len(part)
+                    found.append(part[lo:hi])
+                    rows.append(row)
+                    size += hi - lo
+                    lo = hi
+                    if size >= AT_ONCE:
+                        yield found, rows
+                        found, rows, size = [], [], 0
+        if found:
+            yield found, rows
+
+    def words(self, parts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The words of such parts, one after another, and how many lie before each part and in all."""
+        chars = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
+        heads = np.append(0, np.cumsum([len(x) for x in parts]))
+        kind = kinds()[chars]
+        begins = word_begins(chars, kind, heads[:-1])
+        recent = np.searchsorted(heads, np.flatnonzero(kind == NEW), "right") - 1
+        for i in np.unique(recent):
+            begins[heads[i] : heads[i + 1]] = False
+            begins[heads[i] + np.array([a for _, (a, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(parts[i])])] = True
+        for i, part in enumerate(parts):
+            if part in self.added:
+                begins[heads[i] + 1 : heads[i + 1]] = False
+        data = np.frombuffer("".join(parts).encode(), np.uint8)
+        at = np.flatnonzero(begins)
+        before = np.searchsorted(at, heads)
+        if len(data) > len(chars):
+            at = np.flatnonzero((data & 0xC0) != 0x80)[at]
+        return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(np.append(at, len(data))), pa.py_buffer(data)), before
 
     def merge(self, word: str) -> bytes:
         """The little-endian 32-bit ids of one word by the vocabulary's merges."""
@@ -222,59 +266,37 @@ def spread_out(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tup
     return values[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], ends
 
 
-def look_up(chunks: list[str], coder: Codec, known: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the pieces of text, one after another, and where those of each piece end."""
-    coded = pa.array(chunks, pa.large_string()).dictionary_encode()
-    found: list[str] = []
-    counts = np.zeros(len(coded.dictionary), np.int64)
-    for i, chunk in enumerate(coded.dictionary.to_pylist()):
-        if chunk[1:].isalpha() and chunk[0] == " " and chunk.isascii():  # most are one plain word
-            found.append(chunk)
-            counts[i] = 1
-            continue
-        before = len(found)
-        found += coder.words(chunk)
-        counts[i] = len(found) - before
-    words = pa.array(found, pa.large_string())
-    texts = rolling.Texts(words)
+def look_up(parts: list[str], coder: Codec, known: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the parts of texts, one after another, and how many each part has."""
+    words, before = coder.words(parts)
+    coded = words.dictionary_encode()
+    texts = rolling.Texts(coded.dictionary)
     place = known.find(texts.data, texts.offsets)
     unseen = np.flatnonzero(place < 0)
-    merged, lengths = coder.merge_all(words.take(pa.array(unseen)).to_pylist())
+    merged, lengths = coder.merge_all(coded.dictionary.take(pa.array(unseen)).to_pylist())
     ids = np.concatenate([known.ids.astype("<u4"), merged])
     begins, sizes = known.at[place], np.where(place < 0, 0, known.at[np.minimum(place + 1, len(known.at) - 1)] - known.at[place])
     sizes[unseen] = lengths
     begins[unseen] = len(known.ids) + np.cumsum(lengths) - lengths
-    ids, ends = spread_out(ids, begins, sizes)
-    ends = np.append(0, np.append(0, ends)[np.cumsum(counts)])
     which = coded.indices.to_numpy()
-    return spread_out(ids, ends[which], np.diff(ends)[which])
+    ids, ends = spread_out(ids, begins[which], sizes[which])
+    return ids, np.diff(np.append(0, ends)[before])
 
 
 def frequent_words(docs: DataFrame, text: str, tokenizer: str, n: int) -> list[str]:
     """At most n words that occur most in all texts; of several that occur equally often all or none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, found = codec(tokenizer), Counter()
+        coder = codec(tokenizer)
         for batch in batches:
-            for row in batch.column(0).to_pylist():
-                for chunks in coder.chunks(row or ""):
-                    found.update(chunks)
-                    if len(found) > AT_ONCE // 2:
-                        yield rows(coder, found)
-                        found.clear()
-        yield rows(coder, found)
-
-    def rows(coder: Codec, found: Counter) -> pa.RecordBatch:
-        short: Counter = Counter()
-        for chunk, k in found.items():
-            for word in coder.words(chunk):
-                if len(word) <= LONGEST:
-                    short[word] += k
-        return pa.RecordBatch.from_arrays([pa.array(list(short), pa.string()), pa.array(list(short.values()), pa.int64())], ["word", "n"])
+            for parts, _ in coder.parts(batch.column(0).to_pylist()):
+                words, _ = coder.words(parts)
+                found = words.filter(pc.less_equal(pc.binary_length(words), LONGEST)).value_counts()
+                yield pa.RecordBatch.from_arrays([found.field(0).cast(pa.string()), found.field(1)], ["word", "n"])
 
     counted = docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     with scratch_dir(docs.sparkSession, "words") as folder:
-        counted = written(counted.where((F.col("n") > 1) & (F.octet_length("word") <= LONGEST)), folder)
+        counted = written(counted.where("n > 1"), folder)
         step = F.floor(F.log2("n") * 16)  # a few hundred steps for counts of any size
         steps = sorted(map(tuple, counted.groupBy(step).count().collect()), reverse=True)
         enough = [k for (k, _), total in zip(steps, np.cumsum([x for _, x in steps]), strict=True) if total <= n]
@@ -313,23 +335,11 @@ def encode(docs: DataFrame, text: str = "text", tokenizer: str | None = None, wo
 
     def compute(column: pa.Array) -> list[pa.Array]:
         coder, known = codec(tokenizer), lexicon(name)
-        found, sizes, waiting, owners = [np.zeros(0, "<u4")], np.zeros(len(column), np.int64), [], []
-
-        def settle() -> None:
-            ids, ends = look_up(waiting, coder, known)
-            rows, counts = np.array(owners, np.int64).reshape(-1, 2).T
-            np.add.at(sizes, rows, np.diff(np.append(0, ends)[np.append(0, np.cumsum(counts))]))
+        found, sizes = [np.zeros(0, "<u4")], np.zeros(len(column), np.int64)
+        for parts, rows in coder.parts(column.to_pylist()):
+            ids, counts = look_up(parts, coder, known)
+            np.add.at(sizes, rows, counts)
             found.append(ids)
-            waiting.clear()
-            owners.clear()
-
-        for row, content in enumerate(column.to_pylist()):
-            for some in coder.chunks(content or ""):
-                waiting.extend(some)
-                owners.append((row, len(some)))
-                if len(waiting) > AT_ONCE // 4:
-                    settle()
-        settle()
         at = np.append(0, np.cumsum(sizes)) * 4
         ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(at), pa.py_buffer(np.concatenate(found))])
         return [column, ids.cast(pa.binary())]

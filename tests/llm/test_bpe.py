@@ -38,12 +38,15 @@ def test_the_transducer_shares_endings_and_keeps_outputs():
     assert (place[len(entries) :] == -1).all()
 
 
-def test_scripts_that_are_split_here_are_split_as_by_the_library():
-    coder = bpe.codec(bpe.tokenizer_file())
-    for c in map(chr, [*range(0xD800), *range(0xE000, 0x20000)]):
-        text = f"a{c}1{c}!{c}\t{c}"
-        if not bpe.RECENT.search(text):
-            assert bpe.WORD.findall(text) == [text[a:b] for _, (a, b) in coder.tokenizer.pre_tokenizer.pre_tokenize_str(text)], hex(ord(c))
+def test_texts_are_split_as_by_the_library():
+    coder, rng = bpe.codec(bpe.tokenizer_file()), random.Random(2)
+    texts = [f"a{c}1{c}!{c}\t{c}" for c in map(chr, [*range(0xD800), *range(0xE000, 0x20000)])]
+    texts += ["".join(rng.choice("'''stmdrevl  \n!1é") for _ in range(rng.randint(1, 12))) for _ in range(50_000)]
+    words, before = coder.words(texts)
+    words = words.to_pylist()
+    for i, text in enumerate(texts):
+        want = [text[a:b] for _, (a, b) in coder.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        assert words[before[i] : before[i + 1]] == want, ascii(text)
 
 
 def test_invalid_ids_and_empty_tables(spark):
