@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chatlake.llm import rolling
+
 START, END, LINE = "<|im_start|>", "<|im_end|>", "<|line|>"
 PARTS = "array<struct<kind: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
 FORMATTED = "formatted string, loss_start int, loss_end int, attachments array<struct<place: int, kind: string, uri: string, tokens: long>>, attachment_tokens long"
@@ -101,14 +103,33 @@ def format_turns(turns: DataFrame, role: str = "role", parts: str = "parts") ->
     return turns.mapInArrow(run, T.StructType([*kept, *new]))
 
 
-TURN = re.compile(re.escape(START) + r"(.*)\n((?:.|\n)*)" + re.escape(END) + r"\n")
+class Reader:
+    """Reads the running text of one conversation back into turns, by its markers alone."""
+
+    def __init__(self):
+        self.rest = ""
+
+    def feed(self, text: str) -> Iterator[tuple[str, str]]:
+        """Role and text of every turn that ends within the text so far."""
+        self.rest, lo = self.rest + text if self.rest else text, 0
+        while (end := self.rest.find(f"{END}\n", lo)) >= 0:
+            line = self.rest.find("\n", lo, end)
+            if line < 0 or not self.rest.startswith(START, lo) or self.rest.find(START, lo + 1, end) >= 0:
+                raise ValueError("markers out of place")
+            yield unescape(self.rest[lo + len(START) : line].replace(LINE, "\n")), unescape(self.rest[line + 1 : end])
+            lo = end + len(END) + 1
+        self.rest = self.rest[lo:]
+
+    def close(self) -> None:
+        if self.rest:
+            raise ValueError("the last turn has no end")
 
 
 def digests(formatted: DataFrame, conversation: str = "conv_id", turn: str = "turn") -> DataFrame:
     """What each formatted conversation says when it is read back.
 
-    Turns are read in order (equal ones by their text), one at a time, so a
-    conversation of any length takes little memory. Columns: the conversation,
+    A conversation is its turns in order (equal ones by their text). It is read
+    as one running text, of which only the turn at hand is held. Columns: the conversation,
     ``n_turns``, ``turns_sha256`` (of role and text, each with a line break),
     ``loss_chars`` and ``loss_sha256`` (of all text to learn from) and
     ``formatted_chars``.
@@ -116,21 +137,25 @@ def digests(formatted: DataFrame, conversation: str = "conv_id", turn: str = "tu
     schema = T.StructType([T.StructField(conversation, formatted.schema[conversation].dataType), *T.StructType.fromDDL("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, done = None, []
-        for batch in batches:
+        current, reader, done = None, Reader(), []
+        for batch in (part for whole in batches for part in rolling.by_size(whole, "formatted")):
             for key, piece, lo, hi in zip(*(batch.column(c).to_pylist() for c in (conversation, "formatted", "loss_start", "loss_end")), strict=True):
                 if current is None or current[0] != key:
+                    reader.close()
                     done += [current] if current else []
                     current = [key, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                role, text = TURN.fullmatch(piece).groups()
+                for role, text in reader.feed(piece):
+                    current[1] += 1
+                    for said in (role, text):
+                        current[2].update(said.encode())
+                        current[2].update(b"\n")
                 learned = unescape(piece[lo:hi])
-                current[1] += 1
-                current[2].update(f"{unescape(role.replace(LINE, '\n'))}\n{unescape(text)}\n".encode())
                 current[3] += len(learned)
                 current[4].update(learned.encode())
                 current[5] += len(piece)
             yield rows(done)
             done = []
+        reader.close()
         yield rows([current] if current else [])
 
     def rows(done: list[list]) -> pa.RecordBatch:

@@ -19,36 +19,38 @@ LOWER[0x41:0x5B] += 0x20
 IS_WORD = np.zeros(256, bool)
 IS_WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 """Words are runs of ASCII letters, digits and all non-ASCII characters, in lower case."""
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-MAX_BENCHMARK_BYTES = 64 << 20
+MAX_WORDS = 16_000_000
+"""Words of a benchmark that are held at once, at most; its windows take about 30 bytes a word in every worker."""
 ADDED = "{text} string, n_words long, n_hit long, items array<string>"
 
 
 class Windows:
-    """The windows of benchmark items: for each length their hashes, words and items."""
+    """The windows of benchmark items: for each length their hashes, first words and items."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, length: int):
-        words, rows = hashed_words(rolling.Texts(texts))[2:]
+        self.words, rows = hashed_words(rolling.Texts(texts))[2:]
         self.ids = np.array(ids.cast(pa.string()).to_pylist(), object)
         sizes = np.bincount(rows, minlength=len(ids))
         self.by_length = {}
         for n in np.unique(np.minimum(sizes[sizes > 0], length)):
-            at, hashes = rolling.windows(words, rows, int(n))
+            at, hashes = rolling.windows(self.words, rows, int(n))
             own = (sizes[rows[at]] == n) | (n == length)
             order = np.argsort(hashes[own], kind="stable")
             at, hashes = at[own][order], hashes[own][order]
             distinct, first = np.unique(hashes, return_index=True)
-            self.by_length[int(n)] = distinct, np.append(first, len(hashes)), words[at[first, None] + np.arange(n)], rows[at]
+            self.by_length[int(n)] = distinct, np.append(first, len(hashes)).astype(np.int32), at[first].astype(np.int32), rows[at].astype(np.int32)
 
     def hits(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which words lie in a window, and each row with each item that has a window in it."""
         hit, found = np.zeros(len(words), bool), [np.zeros((0, 2), np.int64)]
-        for n, (distinct, first, sequences, items) in self.by_length.items():
+        for n, (distinct, first, places, items) in self.by_length.items():
             at, hashes = rolling.windows(words, rows, n)
             k = np.minimum(np.searchsorted(distinct, hashes), len(distinct) - 1)
             same = distinct[k] == hashes
             at, k = at[same], k[same]
-            same = (words[at[:, None] + np.arange(n)] == sequences[k]).all(axis=1)
+            same = (words[at[:, None] + np.arange(n)] == self.words[places[k, None] + np.arange(n)]).all(axis=1)
             at, k = at[same], k[same]
             hit |= rolling.covered(len(words), at, n)
             row, k = np.unique(np.stack([rows[at], k]), axis=1) if len(at) else (at, k)
@@ -67,9 +69,9 @@ def hashed_words(texts: rolling.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 def read_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text", length: int = 10) -> Windows:
     """Gather the windows of a benchmark, which must be small enough for every executor to hold."""
-    size = benchmark.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"a benchmark of {size} bytes is too large to hold at once; remove it in parts of at most {MAX_BENCHMARK_BYTES} bytes")
+    size = benchmark.agg(F.coalesce(F.sum(F.regexp_count(text, F.lit(WORD))), F.lit(0))).first()[0]
+    if size > MAX_WORDS:
+        raise ValueError(f"a benchmark of {size} words is too large to hold at once; remove it in parts of at most {MAX_WORDS} words")
     rows = benchmark.select(F.col(item).cast("string"), F.col(text)).collect()
     return Windows(pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.string()), length)
 
