@@ -150,12 +150,16 @@ def rare_pairs(texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
     order = Window.partitionBy("bag").orderBy("texts", "element")
     ordered = elements.join(common, "element").withColumn("before", F.sum("n").over(order) - F.col("n")).withColumn("size", F.sum("n").over(Window.partitionBy("bag")))
     first = ordered.filter((F.col("texts") > 1) & (F.col("before") <= F.col("size") * (1 - similarity) + 1e-6)).select("element", "bag", "label", "size", (F.col("size") - F.col("before")).alias("rest"))
-    one, other = (first.select("element", *(F.col(c).alias(f"{c}_{side}") for c in ("bag", "label", "size", "rest"))) for side in "ab")
+    # What is left of both must reach this share of both sizes, so a text bounds the size of its partners.
+    most = F.col("rest") * (1 + similarity) / similarity - F.col("size") + 1e-6
+    first = first.select("element", "bag", "label", "size", most.alias("most")).filter("most > 0")
+    one, other = (first.select(*(F.col(c).alias(f"{c}_{side}") for c in first.columns)) for side in "ab")
     # Groups that meet at a shingle are paired first, so no two texts of one group ever are.
-    groups = first.select("element", "label").distinct()
-    meet = groups.select("element", F.col("label").alias("label_a")).join(groups.select("element", F.col("label").alias("label_b")), "element").filter("label_a < label_b")
-    needed = similarity / (1 + similarity) * (F.col("size_a") + F.col("size_b")) - 1e-6
-    met = meet.join(one, ["element", "label_a"]).join(other, ["element", "label_b"]).filter(F.least("rest_a", "rest_b") >= needed)
+    groups = first.groupBy("element", "label").agg(F.min("size").alias("least"), F.max("most").alias("most"))
+    low, high = (groups.select(*(F.col(c).alias(f"{c}_of_{side}") for c in groups.columns)) for side in "ab")
+    meet = low.join(high, F.expr("element_of_a = element_of_b AND label_of_a < label_of_b AND least_of_a <= most_of_b AND least_of_b <= most_of_a"))
+    half = meet.join(one, F.expr("element_a = element_of_a AND label_a = label_of_a AND size_a <= most_of_b AND least_of_b <= most_a"))
+    met = half.join(other, F.expr("element_b = element_of_b AND label_b = label_of_b AND size_a <= most_b AND size_b <= most_a"))
     return met.select(F.col("bag_a").alias("a"), F.col("bag_b").alias("b")).distinct()
 
 
