@@ -14,7 +14,7 @@ from chatlake.plans.ingest import ingest_responses
 from chatlake.schemas import RAW_FILE_SCHEMA, RESPONSE_SCHEMA
 from chatlake.session import work_root
 from chatlake.sinks import text_sink
-from chatlake.streaming import dedup, landings
+from chatlake.streaming import conversations, dedup, landings
 from chatlake.streaming.sources import landing_stream, response_stream
 
 START = dt.datetime(2024, 1, 7, 12)
@@ -94,3 +94,13 @@ def test_a_loss_is_reported_once_its_wait_is_over(spark, workdir):
         found.append(sorted((r["response_id"], r["updates"]) for r in landings.lost_polls(spark, f"{workdir}/watch").collect()))
     assert found == [[], [(2, 0)], [(2, 0), (5, 2)], [(2, 0), (5, 2)]]
     assert landings.lost_polls(spark, f"{workdir}/watch", complete=True).count() == 2
+
+
+def test_conversations_take_one_file_a_day(spark, workdir):
+    # Made-up chat messages, one in each of 60 hours.
+    sent = [{"update_id": i, "message": {"message_id": i, "chat": {"id": i % 7, "type": "group"}, "date": 1704585600 + 3600 * i}} for i in range(60)]
+    polls(spark, (1, 0, json.dumps({"ok": True, "result": sent}))).write.parquet(f"{workdir}/polls/0")
+    conversations.start_conversations(response_stream(spark, f"{workdir}/polls/*"), f"{workdir}/c", f"{workdir}/cp", {"availableNow": True}).awaitTermination()
+    assert conversations.live_conversations(spark, f"{workdir}/c").count() == 60
+    for kind in ("messages", "speech"):
+        assert len(list(Path(f"{workdir}/c/{kind}").rglob("*.parquet"))) == 3
