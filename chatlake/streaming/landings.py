@@ -28,8 +28,10 @@ REPORT = "response_id BIGINT, captured_at TIMESTAMP_NTZ, file_key STRING, update
 def expected_files(responses: DataFrame) -> DataFrame:
     """The file that each accepted response should land as, and its number of updates."""
     updates = F.coalesce(F.array_size(array_elements("value", "$.result")), F.lit(0)).cast("bigint")
-    accepted = parse_responses(responses).where("accepted")
-    return accepted.select("response_id", "captured_at", batch_key("captured_at").alias("file_key"), updates.alias("updates"))
+    # A filter on a generated column keeps the parse from being copied into a filter pushed below it.
+    counted = F.explode_outer(F.array(F.when(F.col("accepted"), updates))).alias("updates")
+    checked = parse_responses(responses).select("response_id", "captured_at", batch_key("captured_at").alias("file_key"), counted)
+    return checked.where(F.col("updates").isNotNull())
 
 
 def start_landing_watch(responses: DataFrame, landings: DataFrame, root: str, checkpoint: str,
@@ -63,11 +65,11 @@ def start_landing_watch(responses: DataFrame, landings: DataFrame, root: str, ch
         found = touched.where("landed").join(reports.where("NOT landed"), "response_id", "left_semi")
         fresh = open_ones.where(over).join(reports, "response_id", "left_anti").select(touched.columns).unionByName(found)
         if not fresh.isEmpty():
-            fresh.coalesce(1).write.mode("overwrite").parquet(f"{root}/reports/batch={number}")
+            fresh.write.mode("overwrite").parquet(f"{root}/reports/batch={number}")
         # Two folders take turns, so that a replay finds what the micro-batch before it left. One empty row marks each.
         mark = batch.sparkSession.range(1).select(*(F.lit(None).alias(c) for c in touched.columns))
         kept = open_ones.where(~over).unionByName(mark).withColumn("batch", F.lit(number))
-        kept.coalesce(1).write.mode("overwrite").parquet(f"{root}/waiting/turn={number % 2}")
+        kept.write.mode("overwrite").parquet(f"{root}/waiting/turn={number % 2}")
         batch.unpersist()
 
     return (

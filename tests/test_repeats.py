@@ -104,3 +104,12 @@ def test_conversations_take_one_file_a_day(spark, workdir):
     assert conversations.live_conversations(spark, f"{workdir}/c").count() == 60
     for kind in ("messages", "speech"):
         assert len(list(Path(f"{workdir}/c/{kind}").rglob("*.parquet"))) == 3
+
+
+def test_accepted_responses_are_found_without_parsing_them_again(spark, workdir):
+    polls(spark, (1, 0, '{"ok": 1, "result": [1]}'), (2, 1, '{"ok": 0}'), (3, 2, '{"ok": 1}')).write.parquet(f"{workdir}/polls")
+    stored = spark.read.parquet(f"{workdir}/polls")
+    for accepted in (landings.expected_files(stored),):
+        plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+        assert not [step for step in plan.splitlines() if "Filter" in step and "variant" in step.lower()]
+        assert sorted(r["response_id"] for r in accepted.collect()) == [1, 3]
