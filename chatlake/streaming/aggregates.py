@@ -26,7 +26,8 @@ def _start(agg: DataFrame, result_root: str, checkpoint: str, trigger: dict | No
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         folder = f"{result_root}/version={batch_id}"
-        batch.coalesce(1).write.mode("overwrite").parquet(folder)  # one file appears at once
+        # One file appears at once. The shuffle before it lets the counts be kept by many tasks.
+        batch.repartition(1).write.mode("overwrite").parquet(folder)
         published.append(folder)
         if len(published) > KEPT:
             remove_dir(batch.sparkSession, published.pop(0))

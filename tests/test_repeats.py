@@ -14,8 +14,8 @@ from chatlake.plans.ingest import ingest_responses
 from chatlake.schemas import RAW_FILE_SCHEMA, RESPONSE_SCHEMA
 from chatlake.session import work_root
 from chatlake.sinks import text_sink
-from chatlake.streaming import conversations, dedup, landings
-from chatlake.streaming.sources import landing_stream, response_stream
+from chatlake.streaming import aggregates, conversations, dedup, landings
+from chatlake.streaming.sources import landing_stream, message_stream, response_stream
 
 START = dt.datetime(2024, 1, 7, 12)
 
@@ -113,3 +113,14 @@ def test_accepted_responses_are_found_without_parsing_them_again(spark, workdir)
         plan = accepted._jdf.queryExecution().optimizedPlan().toString()
         assert not [step for step in plan.splitlines() if "Filter" in step and "variant" in step.lower()]
         assert sorted(r["response_id"] for r in accepted.collect()) == [1, 3]
+
+
+def test_counts_are_kept_by_many_tasks(spark, workdir):
+    days = spark.range(100).select(F.date_add(F.lit("2024-01-01"), F.col("id").cast("int")).alias("context_date"))
+    days.coalesce(1).write.parquet(f"{workdir}/messages/0")
+    query = aggregates.start_messages_per_day(message_stream(spark, f"{workdir}/messages/*"), f"{workdir}/r", f"{workdir}/cp", {"availableNow": True})
+    query.awaitTermination()
+    jobs = spark.sparkContext.statusTracker()
+    stages = [jobs.getStageInfo(i) for job in jobs.getJobIdsForGroup(str(query.runId)) for i in jobs.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert aggregates.latest_result(spark, f"{workdir}/r").count() == 100
