@@ -39,7 +39,10 @@ def checked_responses(responses: DataFrame) -> DataFrame:
 
 def landed_envelopes(responses: DataFrame) -> DataFrame:
     """Accepted responses with their capture day, raw-zone key and one-line envelope."""
-    return checked_responses(responses).where(F.col("reason").isNull()).select(INGEST_COLUMNS)
+    # A filter on a generated column keeps the parse from being copied into a filter pushed below it.
+    envelope = F.explode_outer(F.array("envelope")).alias("envelope")
+    checked = checked_responses(responses).select(*INGEST_COLUMNS[:-1], envelope)
+    return checked.where(F.col("envelope").isNotNull())
 
 
 @dataclass

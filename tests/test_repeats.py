@@ -10,7 +10,7 @@ from chatlake.functions import jsonfns
 from chatlake.functions.timefns import batch_key
 from chatlake.operators.envelopes import flatten_raw_files
 from chatlake.plans import erasure, etl
-from chatlake.plans.ingest import ingest_responses
+from chatlake.plans.ingest import ingest_responses, landed_envelopes
 from chatlake.schemas import RAW_FILE_SCHEMA, RESPONSE_SCHEMA
 from chatlake.session import work_root
 from chatlake.sinks import text_sink
@@ -109,7 +109,7 @@ def test_conversations_take_one_file_a_day(spark, workdir):
 def test_accepted_responses_are_found_without_parsing_them_again(spark, workdir):
     polls(spark, (1, 0, '{"ok": 1, "result": [1]}'), (2, 1, '{"ok": 0}'), (3, 2, '{"ok": 1}')).write.parquet(f"{workdir}/polls")
     stored = spark.read.parquet(f"{workdir}/polls")
-    for accepted in (landings.expected_files(stored),):
+    for accepted in (landings.expected_files(stored), landed_envelopes(stored)):
         plan = accepted._jdf.queryExecution().optimizedPlan().toString()
         assert not [step for step in plan.splitlines() if "Filter" in step and "variant" in step.lower()]
         assert sorted(r["response_id"] for r in accepted.collect()) == [1, 3]
