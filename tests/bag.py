@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("poll_responses", "raw_files", "messages", "landings", "chat_members", "message_log")
+TABLES = ("poll_responses", "raw_files", "messages", "landings", "chat_members", "message_log", "documents")
 
 
 def _norm(v):
